@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
-from strata.plans import gold, quality, reports
+from strata.plans import approx, audits, basket, entities, gold, incremental, quality, reports
 from strata.plans.model import SalesModel
 from strata.plans.pipeline import Pipeline
 from strata.session import ensure_utc
-from strata.sources import Exports, detect_delimiters
+from strata.sources import EXPORT_TABLES, Exports, detect_delimiters
 
 
 def _model(spark: SparkSession, source_dir: str) -> SalesModel:
@@ -274,3 +274,130 @@ def price_deviation_vs_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_total_mismatch_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.item_total_mismatch_check(_model(spark, source_dir).fact_sales)
+
+
+# --- audits ----------------------------------------------------------------
+
+def drop_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return audits.drop_orphan_sales(m.fct_sales_master, m.dim_sellers, m.dim_products_gold)
+
+
+def reconcile_items_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = _model(spark, source_dir).exports
+    return audits.reconcile_items_by_file(e.order_items, e.order_headers)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = _model(spark, source_dir).exports
+    return audits.late_arrival_report(e.order_headers, e.deliveries, e.tickets)
+
+
+def state_spelling_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.state_spelling_map(_model(spark, source_dir).exports.crm_customers)
+
+
+def duplicate_item_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_item_rows_report(_model(spark, source_dir).exports.order_items)
+
+
+def header_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.header_duplicate_report(_model(spark, source_dir).exports.order_headers)
+
+
+def product_completeness_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.product_completeness_report(_model(spark, source_dir).dim_products)
+
+
+def referential_integrity_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    e = m.exports
+    return audits.referential_integrity_matrix(
+        e.order_items, e.order_headers, e.deliveries, e.tickets, e.product_dump, e.crm_customers, m.seller_rows
+    )
+
+
+def column_profile_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = _model(spark, source_dir).exports
+    return audits.column_profile_raw({t: e.table(t) for t in EXPORT_TABLES})
+
+
+def unparseable_values_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean item rows to refined and unreadable values to a quarantine table."""
+    e = _model(spark, source_dir).exports
+    lake = Lake.for_sources(spark, source_dir)
+    lake.replace(audits.clean_items(e.order_items), "refined", "order_items_clean")
+    return lake.replace(audits.quarantined_values(e.order_items), "refined", "order_items_quarantine")[0]
+
+
+def volume_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute volume alerts and append the ones not yet recorded to the alert table."""
+    e = _model(spark, source_dir).exports
+    alerts = audits.volume_anomaly_alerts({t: e.table(t) for t in audits.VOLUME_TABLES})
+    return audits.append_new_alerts(Lake.for_sources(spark, source_dir), alerts)
+
+
+# --- approximate reports ---------------------------------------------------
+
+def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(_model(spark, source_dir).fct_sales_master)
+
+
+def approx_distinct_products_per_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_products_per_seller(_model(spark, source_dir).fct_sales_master)
+
+
+def approx_lead_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_lead_time_percentiles(_model(spark, source_dir).fact_logistics)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(_model(spark, source_dir).exports.order_items)
+
+
+# --- entities and baskets --------------------------------------------------
+
+def customer_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return entities.customer_entity_resolution(_model(spark, source_dir).exports.crm_customers)
+
+
+def product_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return basket.product_pair_cooccurrence(_model(spark, source_dir).fct_sales_master)
+
+
+# --- incremental merges ----------------------------------------------------
+
+def product_latest_snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the product dump into the stored latest-version snapshot."""
+    m = _model(spark, source_dir)
+    lake = Lake.for_sources(spark, source_dir)
+    current = lake.table("gold", "product_snapshot") if lake.exists("gold", "product_snapshot") else None
+    merged = incremental.merge_product_snapshot(current, m.dim_products).checkpoint()
+    return lake.replace(merged, "gold", "product_snapshot")[0]
+
+
+def product_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge new product versions into the stored type-2 history."""
+    m = _model(spark, source_dir)
+    lake = Lake.for_sources(spark, source_dir)
+    current = lake.table("gold", "product_history") if lake.exists("gold", "product_history") else None
+    merged = incremental.merge_scd2(current, m.dim_products).checkpoint()
+    return lake.replace(merged, "gold", "product_history")[0]
+
+
+def incremental_headers_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load header files in arrival order into the current-header table, restartably."""
+    e = _model(spark, source_dir).exports
+    lake = Lake.for_sources(spark, source_dir)
+    return incremental.run_file_batches(
+        lake, "refined", "current_headers", e.order_headers, incremental.merge_headers
+    )
+
+
+def ticket_latest_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert ticket exports in arrival order into the current-ticket table, restartably."""
+    e = _model(spark, source_dir).exports
+    lake = Lake.for_sources(spark, source_dir)
+    return incremental.run_file_batches(
+        lake, "refined", "current_tickets", e.tickets, incremental.merge_tickets
+    )

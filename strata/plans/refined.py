@@ -82,15 +82,17 @@ def dim_regions(regions: DataFrame) -> DataFrame:
 HEADER_COLUMNS = ("order_id", "order_date", "customer_code", "seller_id", "source_file", "file_time")
 
 
-def fact_sales(items: DataFrame, headers: DataFrame) -> DataFrame:
+def fact_sales(items: DataFrame, headers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per item row, with its order header attached and every field typed.
 
     Headers are cut to one per raw order id (the latest file wins) and joined
-    on the raw text, so a padded or re-cased id finds no header.
+    on the raw text, so a padded or re-cased id finds no header.  ``carry``
+    names raw item columns to keep (lineage such as ``source_file``);
+    ``has_header`` may be carried to flag items that found a header.
     """
     h = headers.select(*HEADER_COLUMNS).withColumnsRenamed(
         {"source_file": "_h_file", "file_time": "_h_time"}
-    )
+    ).withColumn("has_header", F.lit(True))
     joined = join_header_items(items, h, "order_id", prefer=("_h_time", "_h_file"))
     return joined.select(
         normalize("order_id").alias("order_id"),
@@ -102,6 +104,7 @@ def fact_sales(items: DataFrame, headers: DataFrame) -> DataFrame:
         parse_comma_decimal("unit_price").alias("unit_price"),
         parse_decimal("total_item").alias("total_item_value"),
         fill_null(normalize("item_status"), MISSING_LABEL).alias("status_item"),
+        *[F.col(c) for c in carry],
     )
 
 
@@ -119,8 +122,11 @@ def fact_logistics(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def fact_occurrences(tickets: DataFrame) -> DataFrame:
-    """One row per ticket record (re-exports kept); notes are not carried."""
+def fact_occurrences(tickets: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ticket record (re-exports kept); notes are not carried.
+
+    ``carry`` names raw columns to keep, such as ``file_time``.
+    """
     return tickets.select(
         normalize("ticket_id").alias("ticket_id"),
         normalize("order_id").alias("order_id"),
@@ -129,6 +135,7 @@ def fact_occurrences(tickets: DataFrame) -> DataFrame:
         normalize("severity").alias("severity"),
         normalize("status").alias("ticket_status"),
         parse_timestamp_multi("created_at").alias("created_at"),
+        *[F.col(c) for c in carry],
     )
 
 
@@ -300,7 +307,7 @@ r_fact_logistics AS (
            ) AS delivered_at
     FROM deliveries
 ),
-r_fact_occurrences AS (
+r_occurrences_lineage AS (
     SELECT upper(trim(ticket_id, ' ')) AS ticket_id,
            upper(trim(order_id, ' ')) AS order_id,
            upper(trim(customer_code, ' ')) AS customer_id,
@@ -311,9 +318,11 @@ r_fact_occurrences AS (
                CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%S') END,
                CASE WHEN regexp_full_match(created_at, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}') THEN try_strptime(created_at, '%d/%m/%Y %H:%M') END,
                CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(created_at, '%Y-%m-%d') END
-           ) AS created_at
+           ) AS created_at,
+           timezone('UTC', file_time) AS file_time
     FROM tickets
 ),
+r_fact_occurrences AS (SELECT * EXCLUDE (file_time) FROM r_occurrences_lineage),
 r_dim_sellers AS (
     SELECT upper(trim(s.seller_id, ' ')) AS seller_id,
            upper(trim(s.seller_name, ' ')) AS seller_name,
