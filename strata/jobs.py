@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
-from strata.plans import approx, audits, basket, entities, gold, incremental, quality, reports
+from strata.plans import approx, audits, basket, entities, gold, incremental, ml, quality, reports
 from strata.plans.model import SalesModel
 from strata.plans.pipeline import Pipeline
 from strata.session import ensure_utc
@@ -401,3 +401,29 @@ def ticket_latest_status_upsert(spark: SparkSession, source_dir: str) -> DataFra
     return incremental.run_file_batches(
         lake, "refined", "current_tickets", e.tickets, incremental.merge_tickets
     )
+
+
+# --- models ----------------------------------------------------------------
+
+def delivery_delay_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    feats = ml.delay_features(m.fct_sales_master, _seller_regions(m), m.dim_products_gold).checkpoint()
+    return ml.delivery_delay_classifier(feats)[1]
+
+
+def customer_segmentation_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    feats = ml.customer_features(m.fct_sales_master, m.fact_occurrences).checkpoint()
+    return ml.customer_segmentation_clusters(feats)[1]
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    history = ml.monthly_category_history(m.fct_sales_master, m.dim_products_gold).checkpoint()
+    return ml.category_demand_forecast(history)
+
+
+def ticket_severity_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    feats = ml.ticket_features(m.exports.tickets, m.fct_sales_master).checkpoint()
+    return ml.ticket_severity_classifier(feats)[1]
