@@ -392,7 +392,9 @@ FROM crm_customers GROUP BY estado
 
 DUPLICATE_ITEM_ROWS_REPORT_SQL = """
 SELECT order_id, line_no, product_code, source_file, count(*) AS copies
-FROM order_items GROUP BY ALL HAVING count(*) >= 2
+FROM order_items
+GROUP BY order_id, line_no, product_code, quantity, unit_price, total_item, item_status, source_file, file_time
+HAVING count(*) >= 2
 """
 
 HEADER_DUPLICATE_REPORT_SQL = """
