@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from strata.lake import Lake
 from strata.plans import gold, quality, refined
+from strata.plans.gold import GOLD_CTES
 from strata.session import ensure_utc
 from strata.sources import REGIONS_FILE, Exports, read_regions_lines, read_seller_lines
 
@@ -190,3 +191,44 @@ class Pipeline:
         self.publish_view()
         rows = [Row(layer=l, table_name=t, row_count=n) for l, t, n in self.counts]
         return self.spark.createDataFrame(rows, LAYER_COUNT_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the row counts each layer must end with.
+# ---------------------------------------------------------------------------
+_RAW_COUNTS = """
+    SELECT 'order_headers' AS raw_table, count(*) AS row_count FROM order_headers
+    UNION ALL SELECT 'order_items', count(*) FROM order_items
+    UNION ALL SELECT 'deliveries', count(*) FROM deliveries
+    UNION ALL SELECT 'tickets', count(*) FROM tickets
+    UNION ALL SELECT 'product_dump', count(*) FROM product_dump
+    UNION ALL SELECT 'crm_customers', count(*) FROM crm_customers
+    UNION ALL SELECT 'sales_channels', count(*) FROM sales_channels
+    UNION ALL SELECT 'sellers', count(*) FROM r_sellers_raw
+    UNION ALL SELECT 'regions', count(*) FROM r_regions_raw
+"""
+
+INGEST_LANDING_SQL = "WITH " + GOLD_CTES + _RAW_COUNTS
+
+FULL_REFRESH_SQL = "WITH " + GOLD_CTES + """, raw_counts AS (""" + _RAW_COUNTS + """)
+SELECT 'raw' AS layer, raw_table AS table_name, row_count FROM raw_counts
+UNION ALL SELECT 'refined', 'dim_products', count(*) FROM r_dim_products
+UNION ALL SELECT 'refined', 'dim_clients', count(*) FROM r_dim_clients
+UNION ALL SELECT 'refined', 'dim_regions', count(*) FROM r_dim_regions
+UNION ALL SELECT 'refined', 'fact_sales', count(*) FROM r_fact_sales
+UNION ALL SELECT 'refined', 'fact_logistics', count(*) FROM r_fact_logistics
+UNION ALL SELECT 'refined', 'fact_occurrences', count(*) FROM r_fact_occurrences
+UNION ALL SELECT 'refined', 'dim_sellers', count(*) FROM r_dim_sellers
+UNION ALL SELECT 'gold', 'dim_locations_gold', count(*) FROM g_dim_locations
+UNION ALL SELECT 'gold', 'dim_products_gold', count(*) FROM g_dim_products
+UNION ALL SELECT 'gold', 'dim_calendar', count(*) FROM g_dim_calendar
+UNION ALL SELECT 'gold', 'fct_sales_master', count(*) FROM g_sales_master
+UNION ALL SELECT 'gold', 'fct_customer_experience', count(*) FROM g_customer_experience
+UNION ALL SELECT 'gold', 'dim_sellers', count(*) FROM r_dim_sellers
+UNION ALL SELECT 'gold', 'dq_detailed_gaps',
+    (SELECT count(*) FROM r_dim_products WHERE subcategory IS NULL OR product_status IS NULL)
+    + (SELECT count(*) FROM r_fact_occurrences WHERE customer_id IS NULL)
+    + (SELECT count(*) FROM r_fact_sales s WHERE NOT EXISTS (SELECT 1 FROM r_dim_sellers d WHERE d.seller_id = s.seller_id))
+UNION ALL SELECT 'gold', 'dq_conciliacao_vendas', 1
+UNION ALL SELECT 'gold', 'vw_analytics_master', count(*) FROM g_analytics
+"""
