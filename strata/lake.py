@@ -11,8 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import checkpoint_root
 
@@ -62,14 +61,12 @@ class Lake:
     def replace(self, df: DataFrame, layer: str, table: str) -> tuple[DataFrame, int]:
         """Overwrite a table's rows and schema; return the stored table and its row count.
 
-        The count is observed while writing, so it costs no second job.
+        The count is read back from the stored files, where Parquet keeps row
+        counts in each footer, so it does not recompute the written frame.
         """
-        obs = Observation(f"{layer}.{table}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            self.location(layer, table)
-        )
-        rows = int(obs.get["rows"])
+        df.write.mode("overwrite").parquet(self.location(layer, table))
         self._register(layer, table)
+        rows = self.table(layer, table).count()
         log.info("wrote %s.%s: %d rows", layer, table, rows)
         return self.table(layer, table), rows
 

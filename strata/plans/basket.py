@@ -33,10 +33,9 @@ def product_pair_cooccurrence(sales: DataFrame, min_orders: int = 5) -> DataFram
         .agg(F.count(F.lit(1)).alias("together"))
         .filter(F.col("together") >= min_orders)
     )
-    n = baskets.select("order_id").distinct().agg(F.count(F.lit(1)).alias("n"))
+    n_orders = baskets.select("order_id").distinct().count()
     pa = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("_a"))
     pb = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("_b"))
-    n_orders = n.first()["n"]
     return pairs.join(pa, "product_a").join(pb, "product_b").select(
         "product_a",
         "product_b",
