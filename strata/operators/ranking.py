@@ -84,3 +84,36 @@ def count_below(
         value_col, (F.col("_offset") + F.col("_within")).cast("bigint").alias(out_col)
     )
     return df.join(below, on=value_col, how="left")
+
+
+def next_within_key(
+    df: DataFrame, key: str, order_col: str, out_col: str, ranges: int = 64
+) -> DataFrame:
+    """Add ``out_col``: the next larger ``order_col`` value of the same key (NULL for the last).
+
+    Rows are cut into ``ranges`` slices of ``order_col`` at global quantiles.
+    The next value is looked up inside (key, slice) and, for a slice's last
+    row, taken from the smallest value of the key's next non-empty slice, so
+    a key holding a large share of the rows is spread over many tasks.
+    ``order_col`` must be unique within a key.
+    """
+    col = F.col(order_col)
+    if dict(df.dtypes)[order_col] in ("timestamp", "date"):
+        col = F.unix_micros(col.cast("timestamp"))
+    keyed = df.withColumn("_ord", col.cast("double"))
+    probs = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(keyed.approxQuantile("_ord", probs, 0.001))) if ranges > 1 else []
+    rng = F.lit(0)
+    for b in bounds:
+        rng = rng + F.when(F.col("_ord") > F.lit(b), 1).otherwise(0)
+    sliced = keyed.withColumn("_slice", rng).drop("_ord")
+    inside = Window.partitionBy(key, "_slice").orderBy(order_col)
+    with_local = sliced.withColumn("_next_local", F.lead(order_col).over(inside))
+    firsts = sliced.groupBy(key, "_slice").agg(F.min(order_col).alias("_first"))
+    following = firsts.withColumn(
+        "_next_slice_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_slice"))
+    ).select(key, "_slice", "_next_slice_first")
+    joined = with_local.join(following, [key, "_slice"], "left")
+    return joined.withColumn(out_col, F.coalesce("_next_local", "_next_slice_first")).drop(
+        "_slice", "_next_local", "_next_slice_first"
+    )

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import normalize, parse_date_multi
 from strata.lake import Lake
 from strata.operators import pick_one
+from strata.operators.ranking import next_within_key
 from strata.plans import refined
 from strata.plans.gold import GOLD_CTES
 
@@ -64,14 +65,18 @@ def product_versions(products: DataFrame) -> DataFrame:
 
 
 def scd2_history(versions: DataFrame) -> DataFrame:
-    """Validity intervals: each version is valid until the product's next version."""
-    w = Window.partitionBy("product_code").orderBy("valid_from")
-    nxt = F.lead("valid_from").over(w)
-    return versions.select(
+    """Validity intervals: each version is valid until the product's next version.
+
+    The next version is found per (product, time slice) rather than over one
+    window per product, so a product with very many versions is still spread
+    over many tasks.
+    """
+    with_next = next_within_key(versions, "product_code", "valid_from", "valid_to")
+    return with_next.select(
         "product_code",
         "valid_from",
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "product_status",
         "price_reference",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import drop_orphans, find_orphans, join_header_items, join_no_fanout, pick_one, union_all
 from strata.operators.components import connected_components
-from strata.operators.ranking import count_below, top_k_with_ties
+from strata.operators.ranking import count_below, next_within_key, top_k_with_ties
 
 
 def test_pick_one_is_order_free_and_keeps_null_key(spark):
@@ -88,3 +88,19 @@ def test_connected_components_chain_and_star(spark):
     assert {got[n] for n in "abcd"} == {"a"}
     assert got["hub"] == "hub" and all(got[f"leaf{i}"] == "hub" for i in range(20))
     assert got["alone"] == "alone"
+
+
+def test_next_within_key_with_a_hot_key(spark):
+    import datetime as dt
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(500):
+        key = "hot" if i % 3 else rnd.choice(["a", "b", "c", "d"])
+        rows.append((key, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rnd.randint(0, 10**6))))
+    rows = list({(k, t): None for k, t in rows})  # unique per key
+    df = spark.createDataFrame(rows, "k string, t timestamp")
+    got = {(r.k, r.t): r.nxt for r in next_within_key(df, "k", "t", "nxt", ranges=9).collect()}
+    for k, t in rows:
+        later = [u for kk, u in rows if kk == k and u > t]
+        assert got[(k, t)] == (min(later) if later else None)

@@ -66,3 +66,26 @@ def test_late_rows_split_by_steps(spark):
     )
     late = {r.ticket_id: r.late for r in ticket_counts.classify_late(df).collect()}
     assert late == {"T1": False, "T2": False, "T3": True, "T4": False}
+
+
+def test_sales_master_converges_with_late_headers_and_deliveries(spark, tmp_path, data_root):
+    from strata.plans import gold, refined
+    from strata.streaming.sales_master import SalesMasterMaintainer
+
+    src = f"{data_root}/sf0.001"
+    items = spark.read.parquet(f"{src}/order_items.parquet")
+    headers = spark.read.parquet(f"{src}/order_headers.parquet")
+    deliveries = spark.read.parquet(f"{src}/deliveries.parquet")
+    keeper = SalesMasterMaintainer(spark, str(tmp_path / "sm"), buckets=8)
+    # items land in two micro-batches, headers and deliveries only afterwards
+    half = F.pmod(F.xxhash64("source_file"), F.lit(2))
+    keeper.handler("order_items")(items.filter(half == 0), 0)
+    keeper.handler("order_items")(items.filter(half == 1), 1)
+    keeper.handler("order_headers")(headers, 0)
+    keeper.handler("deliveries")(deliveries, 0)
+    keeper.handler("deliveries")(deliveries, 0)  # a replayed batch rewrites the same partitions
+    want = gold.fct_sales_master(refined.fact_sales(items, headers), refined.fact_logistics(deliveries))
+    got = keeper.fact()
+    assert got.count() == items.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert want.exceptAll(got.select(*want.columns)).count() == 0
