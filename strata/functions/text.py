@@ -56,14 +56,17 @@ def normalize(c: Column | str) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
-def canonicalize(c: Column | str, spellings: Mapping[str, Sequence[str]]) -> Column:
+def canonicalize(
+    c: Column | str, spellings: Mapping[str, Sequence[str]], trim_first: bool = False
+) -> Column:
     """Map known spellings to a canonical value; anything else is normalised.
 
-    The lookup is on the upper-cased but *untrimmed* value, so a padded
-    spelling such as ``' sp '`` falls through to plain normalisation.
+    By default the lookup is on the upper-cased but *untrimmed* value, so a
+    padded spelling such as ``' sp '`` falls through to plain normalisation;
+    ``trim_first=True`` trims before the lookup.
     """
     c = _col(c)
-    key = F.upper(c)
+    key = normalize(c) if trim_first else F.upper(c)
     expr = None
     for value, accepted in spellings.items():
         cond = key.isin(*accepted)
@@ -71,19 +74,19 @@ def canonicalize(c: Column | str, spellings: Mapping[str, Sequence[str]]) -> Col
     return normalize(c) if expr is None else expr.otherwise(normalize(c))
 
 
-def state_to_name(c: Column | str) -> Column:
+def state_to_name(c: Column | str, trim_first: bool = False) -> Column:
     """State spelling to the unaccented full state name."""
-    return canonicalize(c, STATE_NAME_SPELLINGS)
+    return canonicalize(c, STATE_NAME_SPELLINGS, trim_first)
 
 
-def state_to_code(c: Column | str) -> Column:
+def state_to_code(c: Column | str, trim_first: bool = False) -> Column:
     """State spelling to the two-letter code."""
-    return canonicalize(c, STATE_CODE_SPELLINGS)
+    return canonicalize(c, STATE_CODE_SPELLINGS, trim_first)
 
 
-def region_to_code(c: Column | str) -> Column:
+def region_to_code(c: Column | str, trim_first: bool = False) -> Column:
     """Sales region name or code to the short region code."""
-    return canonicalize(c, REGION_CODE_SPELLINGS)
+    return canonicalize(c, REGION_CODE_SPELLINGS, trim_first)
 
 
 def canonicalize_contains(c: Column | str, needle: str, value: str) -> Column:

@@ -70,6 +70,15 @@ class Lake:
         log.info("wrote %s.%s: %d rows", layer, table, rows)
         return self.table(layer, table), rows
 
+    def overwrite_rows(self, df: DataFrame, layer: str, table: str) -> tuple[DataFrame, int]:
+        """Replace a table's rows, refusing a frame whose schema differs from the stored one."""
+        if self.exists(layer, table):
+            stored = [(f.name, f.dataType.simpleString()) for f in self.table(layer, table).schema.fields]
+            given = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+            if stored != given:
+                raise ValueError(f"schema of {layer}.{table} is {stored}, not {given}")
+        return self.replace(df, layer, table)
+
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Add rows to a table, matching columns by name."""
         df.write.mode("append").parquet(self.location(layer, table))

@@ -33,10 +33,15 @@ from strata.functions.parse import HIRE_DATE_LAYOUTS, ORDER_DATE_LAYOUTS
 from strata.operators import join_header_items, pick_one
 
 
-def dim_products(products: DataFrame) -> DataFrame:
-    """One row per product dump row (repeats and versions stay), flattened and cleaned."""
+def dim_products(products: DataFrame, normalize_keys: bool = False) -> DataFrame:
+    """One row per product dump row (repeats and versions stay), flattened and cleaned.
+
+    The product code keeps its case unless ``normalize_keys=True``, in which
+    case it is upper-cased like the sales fact's product ids.
+    """
+    code = normalize if normalize_keys else trim_spaces
     return products.select(
-        trim_spaces("product.product_id").alias("product_code"),
+        code("product.product_id").alias("product_code"),
         normalize("product.name").alias("product_name"),
         normalize("product.category").alias("category"),
         normalize("product.subcategory").alias("subcategory"),
@@ -82,17 +87,24 @@ def dim_regions(regions: DataFrame) -> DataFrame:
 HEADER_COLUMNS = ("order_id", "order_date", "customer_code", "seller_id", "source_file", "file_time")
 
 
-def fact_sales(items: DataFrame, headers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def fact_sales(
+    items: DataFrame, headers: DataFrame, carry: tuple[str, ...] = (), normalize_keys: bool = False
+) -> DataFrame:
     """One row per item row, with its order header attached and every field typed.
 
     Headers are cut to one per raw order id (the latest file wins) and joined
     on the raw text, so a padded or re-cased id finds no header.  ``carry``
     names raw item columns to keep (lineage such as ``source_file``);
     ``has_header`` may be carried to flag items that found a header.
+    ``normalize_keys=True`` trims and upper-cases the order id on both sides
+    first, so ``' o1'`` finds the header of ``'O1'``.
     """
     h = headers.select(*HEADER_COLUMNS).withColumnsRenamed(
         {"source_file": "_h_file", "file_time": "_h_time"}
     ).withColumn("has_header", F.lit(True))
+    if normalize_keys:
+        h = h.withColumn("order_id", normalize("order_id"))
+        items = items.withColumn("order_id", normalize("order_id"))
     joined = join_header_items(items, h, "order_id", prefer=("_h_time", "_h_file"))
     return joined.select(
         normalize("order_id").alias("order_id"),
@@ -139,12 +151,17 @@ def fact_occurrences(tickets: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def dim_sellers(sellers: DataFrame, channels: DataFrame) -> DataFrame:
+def dim_sellers(sellers: DataFrame, channels: DataFrame, normalize_keys: bool = False) -> DataFrame:
     """One row per seller row and matching channel row; unmatched sellers kept once.
 
-    Sellers meet channels on the raw id text, so a padded channel id misses.
+    Sellers meet channels on the raw id text, so a padded channel id misses;
+    ``normalize_keys=True`` compares trimmed, upper-cased ids instead.
     """
-    joined = sellers.join(channels, sellers["canal_id"] == channels["id_canal"], "left")
+    if normalize_keys:
+        cond = normalize(sellers["canal_id"]) == normalize(channels["id_canal"])
+    else:
+        cond = sellers["canal_id"] == channels["id_canal"]
+    joined = sellers.join(channels, cond, "left")
     return joined.select(
         normalize(sellers["seller_id"]).alias("seller_id"),
         normalize("seller_name").alias("seller_name"),

@@ -148,3 +148,8 @@ def test_date_parts(spark):
     p = S.date_parts("d")
     r = df.select(*[v.alias(k) for k, v in p.items()]).first()
     assert (r.year, r.month, r.month_name, r.quarter) == (2025, 3, "March", 1)
+
+
+def test_trim_first_option(spark):
+    assert one(spark, lambda c: S.state_to_name(c, trim_first=True), " sp ") == "SAO PAULO"
+    assert one(spark, lambda c: S.region_to_code(c, trim_first=True), " sul ") == "S"

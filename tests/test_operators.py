@@ -104,3 +104,39 @@ def test_next_within_key_with_a_hot_key(spark):
     for k, t in rows:
         later = [u for kk, u in rows if kk == k and u > t]
         assert got[(k, t)] == (min(later) if later else None)
+
+
+def test_fact_sales_key_options_and_star_join_grain(spark):
+    import datetime as dt
+
+    from strata.plans import gold, refined
+
+    items = spark.createDataFrame(
+        [(" o1", 1, "p1", "1", "1.00", "1.00", "Faturado", "f", dt.datetime(2025, 1, 1))],
+        "order_id string, line_no int, product_code string, quantity string, unit_price string, total_item string, "
+        "item_status string, source_file string, file_time timestamp",
+    )
+    headers = spark.createDataFrame(
+        [("O1", "2025-01-01", "C1", "V1", "f", dt.datetime(2025, 1, 1))],
+        "order_id string, order_date string, customer_code string, seller_id string, source_file string, file_time timestamp",
+    )
+    assert refined.fact_sales(items, headers).first().seller_id is None
+    assert refined.fact_sales(items, headers, normalize_keys=True).first().seller_id == "V1"
+    # one sale; its region has two sellers and two states
+    sales = gold.fct_sales_master(
+        refined.fact_sales(items, headers, normalize_keys=True),
+        spark.createDataFrame([], "delivery_id string, order_id string, shipping_mode string, carrier_name string, "
+                              "shipping_cost decimal(18,2), delivery_status string, dispatched_at timestamp, delivered_at timestamp"),
+    )
+    sellers = spark.createDataFrame(
+        [("V1", "A", "1", "C", "ATIVO", "S", None)],
+        "seller_id string, seller_name string, canal_id string, canal_name string, seller_status string, regional_code string, hire_date date",
+    )
+    locations = spark.createDataFrame(
+        [(s, "N", "1", "SUL", "M", uf, "S") for s in ("V1", "V2") for uf in ("SC", "PR")],
+        "seller_id string, seller_name string, canal_id string, regional_name string, regional_manager string, uf string, regional_code string",
+    )
+    products = spark.createDataFrame([("P1", "X", "Y", "Z", "A")], "product_id string, product_name string, category string, subcategory string, product_status string")
+    cal = gold.dim_calendar(spark)
+    assert gold.analytics_view(spark, sales, cal, products, sellers, locations).count() == 1
+    assert gold.analytics_view(spark, sales, cal, products, sellers, locations, preserve_grain=False).count() == 4

@@ -128,3 +128,29 @@ def test_read_csv_auto(spark, tmp_path):
     df = read_csv_auto(spark, paths)
     assert dict(df.dtypes)["qty"] == "int"
     assert sorted(r.name for r in df.collect()) == ["x", "y", "z, w"]
+
+
+def test_read_delimited_keeps_text(spark, tmp_path):
+    from strata.sources.csv_files import read_delimited
+
+    (tmp_path / "r.txt").write_text("code|n\n007|1\n|2\n")
+    rows = read_delimited(spark, str(tmp_path / "r.txt")).collect()
+    assert [(r.code, r.n) for r in rows] == [("007", "1"), (None, "2")]
+
+
+def test_lake_overwrite_checks_schema_and_append(spark, tmp_path):
+    import pytest
+
+    from strata.lake import Lake
+
+    lake = Lake(spark, str(tmp_path / "lake"), "t_lake")
+    a = spark.createDataFrame([(1, "x")], "id int, v string")
+    _, n = lake.overwrite_rows(a, "raw", "t")
+    assert n == 1
+    lake.append(a, "raw", "t")
+    assert lake.table("raw", "t").count() == 2
+    with pytest.raises(ValueError):
+        lake.overwrite_rows(spark.createDataFrame([(1,)], "id long"), "raw", "t")
+    stored, n = lake.replace(spark.createDataFrame([(1,)], "id long"), "raw", "t")
+    assert n == 1 and stored.columns == ["id"]
+    assert lake.tables("raw") == ["t"]
