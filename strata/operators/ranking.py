@@ -10,6 +10,10 @@ while no task ever sorts a whole hot group.
 value, as a distributed prefix sum: distinct values are cut into ranges at
 approximate quantiles, prefix-summed within each range, and offset by the
 totals of the earlier ranges.
+
+``next_within_key`` finds each row's next larger value within its key (the
+end of a validity interval) per (key, value slice), borrowing across slice
+boundaries from one aggregated row per slice.
 """
 
 from __future__ import annotations

@@ -486,3 +486,46 @@ def append_new_alerts(lake, alerts: DataFrame, layer: str = "gold", table: str =
         fresh = fresh.checkpoint()
         return lake.append(fresh, layer, table)
     return lake.replace(alerts, layer, table)[0]
+
+
+# Columns of the landing exports as profiled (struct leaves as parent.leaf),
+# with whether each is text.
+RAW_PROFILE_COLUMNS = {
+    "order_headers": ["order_id", "order_date", "customer_code", "seller_id", "source_file", ("file_time", False)],
+    "order_items": [
+        "order_id", ("line_no", False), "product_code", "quantity", "unit_price", "total_item",
+        "item_status", "source_file", ("file_time", False),
+    ],
+    "deliveries": [
+        "delivery_id", "order_ref", "carrier.mode", "carrier.name", "cost", "delivery_status",
+        "timestamps.shipped_at", "timestamps.delivered_at", "source_file", ("file_time", False),
+    ],
+    "tickets": [
+        "ticket_id", "order_id", "customer_code", "event_type", "severity", "status", "created_at",
+        "notes", "source_file", ("file_time", False),
+    ],
+    "product_dump": [
+        "product.product_id", "product.name", "product.category", "product.subcategory", "product.status",
+        "pricing.list_price", "pricing.currency", "updated_at", "attributes",
+    ],
+    "crm_customers": ["customer_id", "nome_cliente", "segmento", "porte", "cidade", "estado"],
+    "sales_channels": ["id_canal", "nome_canal"],
+    "landing_lines": ["source_file", ("line_no", False), "line"],
+}
+
+
+def _profile_sql(table: str, column: str, text: bool) -> str:
+    blank = f"count(*) FILTER (WHERE trim({column}, ' ') = '')" if text else "0"
+    longest = f"CAST(max(length({column})) AS INTEGER)" if text else "CAST(NULL AS INTEGER)"
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS null_count, {blank} AS blank_count, "
+        f"count(DISTINCT {column}) AS distinct_count, {longest} AS max_length FROM {table}"
+    )
+
+
+COLUMN_PROFILE_RAW_SQL = "\nUNION ALL\n".join(
+    _profile_sql(table, *(c if isinstance(c, tuple) else (c, True)))
+    for table, columns in RAW_PROFILE_COLUMNS.items()
+    for c in columns
+)

@@ -74,6 +74,10 @@ CASES = {
     "dup_headers": (lambda m: audits.header_duplicate_report(m.exports.order_headers), audits.HEADER_DUPLICATE_REPORT_SQL),
     "completeness": (lambda m: audits.product_completeness_report(m.dim_products), audits.PRODUCT_COMPLETENESS_REPORT_SQL),
     "quarantine": (lambda m: audits.quarantined_values(m.exports.order_items), audits.QUARANTINE_SQL),
+    "profile": (
+        lambda m: audits.column_profile_raw({t: m.exports.table(t) for t in audits.RAW_PROFILE_COLUMNS}),
+        audits.COLUMN_PROFILE_RAW_SQL,
+    ),
     "volume": (lambda m: audits.volume_anomaly_alerts({t: m.exports.table(t) for t in audits.VOLUME_TABLES}), audits.VOLUME_ANOMALY_ALERTS_SQL),
     "entities": (lambda m: entities.customer_entity_resolution(m.exports.crm_customers), entities.CUSTOMER_ENTITY_RESOLUTION_SQL),
     "pairs": (lambda m: basket.product_pair_cooccurrence(m.fct_sales_master), basket.PRODUCT_PAIR_COOCCURRENCE_SQL),
