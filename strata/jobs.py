@@ -427,3 +427,14 @@ def ticket_severity_classifier(spark: SparkSession, source_dir: str) -> DataFram
     m = _model(spark, source_dir)
     feats = ml.ticket_features(m.exports.tickets, m.fct_sales_master).checkpoint()
     return ml.ticket_severity_classifier(feats)[1]
+
+
+# --- further audits and reports ---------------------------------------------
+
+def seller_region_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return audits.seller_region_orphans(m.dim_sellers, m.dim_regions, m.fct_sales_master)
+
+
+def carrier_cost_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.carrier_cost_by_month(_model(spark, source_dir).fact_logistics)

@@ -529,3 +529,45 @@ COLUMN_PROFILE_RAW_SQL = "\nUNION ALL\n".join(
     for table, columns in RAW_PROFILE_COLUMNS.items()
     for c in columns
 )
+
+
+def seller_region_orphans(sellers: DataFrame, regions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sellers whose region code matches no region row, with the sales that lose their region.
+
+    One row per refined seller id whose every row has an unknown or missing
+    region code: the codes seen, its items and net revenue in the sales master.
+    Such sellers appear in the analytics view with a labelled, not a real, region.
+    """
+    known = regions.select("regional_code").filter(F.col("regional_code").isNotNull()).distinct()
+    matched = sellers.join(known, "regional_code", "left_semi").select("seller_id").distinct()
+    orphans = (
+        sellers.join(matched, "seller_id", "left_anti")
+        .groupBy("seller_id")
+        .agg(F.array_sort(F.collect_set(F.coalesce("regional_code", F.lit("")))).alias("regional_codes"))
+    )
+    per_seller = sales.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("net_revenue").cast(SUM_MONEY).alias("net_revenue")
+    )
+    return orphans.join(per_seller, "seller_id", "left").select(
+        "seller_id",
+        F.array_join("regional_codes", ",").alias("regional_codes"),
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        "net_revenue",
+    )
+
+
+SELLER_REGION_ORPHANS_SQL = "WITH " + GOLD_CTES + """, known AS (
+    SELECT DISTINCT regional_code FROM r_dim_regions WHERE regional_code IS NOT NULL
+), matched AS (
+    SELECT DISTINCT seller_id FROM r_dim_sellers WHERE regional_code IN (SELECT regional_code FROM known)
+), orphans AS (
+    SELECT seller_id, array_to_string(list_sort(list_distinct(list(coalesce(regional_code, '')))), ',') AS regional_codes
+    FROM r_dim_sellers s WHERE NOT EXISTS (SELECT 1 FROM matched m WHERE m.seller_id IS NOT DISTINCT FROM s.seller_id)
+    GROUP BY seller_id
+), ps AS (
+    SELECT seller_id, count(*) AS items, CAST(sum(net_revenue) AS DECIMAL(28,2)) AS net_revenue
+    FROM g_sales_master GROUP BY seller_id
+)
+SELECT o.seller_id, o.regional_codes, coalesce(ps.items, 0) AS items, ps.net_revenue
+FROM orphans o LEFT JOIN ps ON ps.seller_id = o.seller_id
+"""

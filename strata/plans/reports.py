@@ -835,3 +835,29 @@ ITEM_TOTAL_MISMATCH_CHECK_SQL = "WITH " + GOLD_CTES + """, e AS (
 SELECT *, CAST(total_item_value - expected_value AS DECIMAL(30,2)) AS difference FROM e
 WHERE abs(total_item_value - expected_value) > 0.01
 """
+
+
+def carrier_cost_by_month(logistics: DataFrame) -> DataFrame:
+    """Freight per carrier and dispatch month: deliveries, priced deliveries, total and mean cost.
+
+    Deliveries without a readable cost (blank, ``gratis``, comma decimals)
+    are counted but not priced, so the mean is over priced deliveries only.
+    """
+    return logistics.filter(F.col("dispatched_at").isNotNull()).groupBy(
+        label_missing("carrier_name").alias("carrier"),
+        F.trunc(F.to_date("dispatched_at"), "month").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count("shipping_cost").alias("priced"),
+        _sum_money("shipping_cost").alias("freight"),
+        F.avg(F.col("shipping_cost").cast("double")).alias("avg_cost"),
+    )
+
+
+CARRIER_COST_BY_MONTH_SQL = "WITH " + GOLD_CTES + """
+SELECT coalesce(nullif(trim(carrier_name, ' '), ''), 'NÃO INFORMADO') AS carrier,
+       CAST(date_trunc('month', CAST(dispatched_at AS DATE)) AS DATE) AS month,
+       count(*) AS deliveries, count(shipping_cost) AS priced,
+       CAST(sum(shipping_cost) AS DECIMAL(28,2)) AS freight, avg(CAST(shipping_cost AS DOUBLE)) AS avg_cost
+FROM r_fact_logistics WHERE dispatched_at IS NOT NULL GROUP BY 1, 2
+"""

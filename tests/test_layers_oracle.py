@@ -78,6 +78,11 @@ CASES = {
         lambda m: audits.column_profile_raw({t: m.exports.table(t) for t in audits.RAW_PROFILE_COLUMNS}),
         audits.COLUMN_PROFILE_RAW_SQL,
     ),
+    "region_orphans": (
+        lambda m: audits.seller_region_orphans(m.dim_sellers, m.dim_regions, m.fct_sales_master),
+        audits.SELLER_REGION_ORPHANS_SQL,
+    ),
+    "carrier_cost": (lambda m: reports.carrier_cost_by_month(m.fact_logistics), reports.CARRIER_COST_BY_MONTH_SQL),
     "volume": (lambda m: audits.volume_anomaly_alerts({t: m.exports.table(t) for t in audits.VOLUME_TABLES}), audits.VOLUME_ANOMALY_ALERTS_SQL),
     "entities": (lambda m: entities.customer_entity_resolution(m.exports.crm_customers), entities.CUSTOMER_ENTITY_RESOLUTION_SQL),
     "pairs": (lambda m: basket.product_pair_cooccurrence(m.fct_sales_master), basket.PRODUCT_PAIR_COOCCURRENCE_SQL),
