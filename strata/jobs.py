@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.lake import Lake
 from strata.plans import approx, audits, basket, entities, gold, incremental, ml, quality, reports
 from strata.plans.model import SalesModel
-from strata.plans.pipeline import Pipeline
+from strata.plans.refresh import LayeredRefresh
 from strata.session import ensure_utc
 from strata.sources import EXPORT_TABLES, Exports, detect_delimiters
 
@@ -50,14 +50,14 @@ def ingest_landing_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every landing source into its raw table and list the row counts."""
     ensure_utc(spark)
     lake = Lake.for_sources(spark, source_dir)
-    return Pipeline(spark, lake, Exports(spark, source_dir)).ingest_raw()
+    return LayeredRefresh(spark, lake, Exports(spark, source_dir)).ingest_raw()
 
 
 def full_refresh_to_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh raw, refined, gold, quality tables and the view; report row counts."""
     ensure_utc(spark)
     lake = Lake.for_sources(spark, source_dir)
-    return Pipeline(spark, lake, Exports(spark, source_dir)).run()
+    return LayeredRefresh(spark, lake, Exports(spark, source_dir)).run()
 
 
 # --- refined ---------------------------------------------------------------
@@ -130,7 +130,7 @@ def analytics_master_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the lake and publish the analytics view over the stored gold tables."""
     ensure_utc(spark)
     lake = Lake.for_sources(spark, source_dir)
-    p = Pipeline(spark, lake, Exports(spark, source_dir))
+    p = LayeredRefresh(spark, lake, Exports(spark, source_dir))
     p.ingest_raw()
     p.refresh_refined()
     p.refresh_gold()

@@ -88,7 +88,7 @@ def raw_sources(exports: Exports, at: dt.datetime) -> dict[str, DataFrame]:
     return out
 
 
-class Pipeline:
+class LayeredRefresh:
     """The layered refresh of one lake from one folder of landing exports."""
 
     def __init__(

@@ -1,4 +1,4 @@
-"""Models learn a planted signal and are judged on held-out rows."""
+"""Models learn a planted signal and are scored on held-out rows."""
 
 import random
 

@@ -1,14 +1,14 @@
 """Full refresh: every layer written from the one below, and a rerun changes nothing."""
 
 from strata.lake import Lake
-from strata.plans.pipeline import GOLD_TABLES, RAW_TABLES, REFINED_TABLES, Pipeline
+from strata.plans.refresh import GOLD_TABLES, RAW_TABLES, REFINED_TABLES, LayeredRefresh
 from strata.sources import Exports
 
 
 def test_full_refresh_and_rerun(spark, data_root, tmp_path):
     src = f"{data_root}/sf0.001"
     lake = Lake(spark, str(tmp_path / "lake"), "t_full")
-    first = {(r.layer, r.table_name): r.row_count for r in Pipeline(spark, lake, Exports(spark, src)).run().collect()}
+    first = {(r.layer, r.table_name): r.row_count for r in LayeredRefresh(spark, lake, Exports(spark, src)).run().collect()}
     assert {t for l, t in first if l == "raw"} == set(RAW_TABLES)
     assert {t for l, t in first if l == "refined"} == set(REFINED_TABLES)
     assert {t for l, t in first if l == "gold"} == set(GOLD_TABLES)
@@ -19,5 +19,5 @@ def test_full_refresh_and_rerun(spark, data_root, tmp_path):
     assert first[("gold", "vw_analytics_master")] == items
     assert first[("gold", "dq_conciliacao_vendas")] == 1
     assert lake.table("gold", "vw_analytics_master").count() == items
-    second = {(r.layer, r.table_name): r.row_count for r in Pipeline(spark, lake, Exports(spark, src)).run().collect()}
+    second = {(r.layer, r.table_name): r.row_count for r in LayeredRefresh(spark, lake, Exports(spark, src)).run().collect()}
     assert second == first
