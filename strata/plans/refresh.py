@@ -8,6 +8,7 @@ replaces its table, so a rerun -- or a restart after a failure at any point
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,7 @@ class LayeredRefresh:
         calendar_start: dt.date = gold.CALENDAR_START,
         calendar_end: dt.date = gold.CALENDAR_END,
         reconcile_floor: int = 900,
+        parallel_writes: int = 4,
     ):
         ensure_utc(spark)
         self.spark = spark
@@ -107,6 +109,7 @@ class LayeredRefresh:
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self.reconcile_floor = reconcile_floor
+        self.parallel_writes = parallel_writes
         self.counts: list[tuple[str, str, int]] = []
 
     def _layer(self, layer: str):
@@ -117,14 +120,25 @@ class LayeredRefresh:
         self.counts.append((layer, table, rows))
         return stored
 
+    def _write_all(self, layer: str, frames: dict[str, DataFrame]) -> None:
+        """Write independent tables of one layer as concurrent Spark jobs.
+
+        Small dimension writes leave most of the cluster idle; submitting them
+        together lets the scheduler fill it.  Counts are recorded in the given
+        order whatever order the writes finish in.
+        """
+        with ThreadPoolExecutor(max_workers=self.parallel_writes) as pool:
+            futures = {t: pool.submit(self.lake.replace, df, layer, t) for t, df in frames.items()}
+            for table, future in futures.items():
+                self.counts.append((layer, table, future.result()[1]))
+
     # raw -------------------------------------------------------------------
     def ingest_raw(self, at: dt.datetime | None = None) -> DataFrame:
         """Replace one raw table per source and list them with their row counts."""
         self.lake.create_layers("raw")
         at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         before = len(self.counts)
-        for name, df in raw_sources(self.exports, at).items():
-            self._write(df, "raw", name)
+        self._write_all("raw", raw_sources(self.exports, at))
         rows = [Row(raw_table=t, row_count=n) for _, t, n in self.counts[before:]]
         return self.spark.createDataFrame(rows, COUNT_SCHEMA)
 
@@ -132,26 +146,34 @@ class LayeredRefresh:
     def refresh_refined(self) -> None:
         raw = self._layer("raw")
         self.lake.create_layers("refined")
-        self._write(refined.dim_products(raw("product_dump")), "refined", "dim_products")
-        self._write(refined.dim_clients(raw("crm_customers")), "refined", "dim_clients")
-        self._write(refined.dim_regions(raw("regions")), "refined", "dim_regions")
-        self._write(refined.fact_sales(raw("order_items"), raw("order_headers")), "refined", "fact_sales")
-        self._write(refined.fact_logistics(raw("deliveries")), "refined", "fact_logistics")
-        self._write(refined.fact_occurrences(raw("tickets")), "refined", "fact_occurrences")
-        self._write(refined.dim_sellers(raw("sellers"), raw("sales_channels")), "refined", "dim_sellers")
+        self._write_all(
+            "refined",
+            {
+                "dim_products": refined.dim_products(raw("product_dump")),
+                "dim_clients": refined.dim_clients(raw("crm_customers")),
+                "dim_regions": refined.dim_regions(raw("regions")),
+                "fact_sales": refined.fact_sales(raw("order_items"), raw("order_headers")),
+                "fact_logistics": refined.fact_logistics(raw("deliveries")),
+                "fact_occurrences": refined.fact_occurrences(raw("tickets")),
+                "dim_sellers": refined.dim_sellers(raw("sellers"), raw("sales_channels")),
+            },
+        )
 
     # gold ------------------------------------------------------------------
     def refresh_gold(self) -> None:
         ref = self._layer("refined")
         self.lake.create_layers("gold")
-        self._write(gold.dim_locations(ref("dim_sellers"), ref("dim_regions")), "gold", "dim_locations_gold")
-        self._write(gold.dim_products(ref("dim_products")), "gold", "dim_products_gold")
-        self._write(
-            gold.dim_calendar(self.spark, self.calendar_start, self.calendar_end), "gold", "dim_calendar"
+        self._write_all(
+            "gold",
+            {
+                "dim_locations_gold": gold.dim_locations(ref("dim_sellers"), ref("dim_regions")),
+                "dim_products_gold": gold.dim_products(ref("dim_products")),
+                "dim_calendar": gold.dim_calendar(self.spark, self.calendar_start, self.calendar_end),
+                "fct_sales_master": gold.fct_sales_master(ref("fact_sales"), ref("fact_logistics")),
+                "fct_customer_experience": gold.fct_customer_experience(ref("fact_occurrences")),
+                "dim_sellers": gold.dim_sellers(ref("dim_sellers")),
+            },
         )
-        self._write(gold.fct_sales_master(ref("fact_sales"), ref("fact_logistics")), "gold", "fct_sales_master")
-        self._write(gold.fct_customer_experience(ref("fact_occurrences")), "gold", "fct_customer_experience")
-        self._write(gold.dim_sellers(ref("dim_sellers")), "gold", "dim_sellers")
 
     def refresh_quality(self) -> None:
         ref = self._layer("refined")
