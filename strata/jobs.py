@@ -9,6 +9,8 @@ refreshed lake instead.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
@@ -93,10 +95,12 @@ def refined_fact_occurrences(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- gold ------------------------------------------------------------------
 
 def _gold_from_stored_refined(spark: SparkSession, source_dir: str, needs: tuple[str, ...]):
-    """Write the refined tables a gold builder needs and return them as stored tables."""
+    """Write the refined tables a gold builder needs (concurrently) and return them as stored tables."""
     m = _model(spark, source_dir)
     lake = Lake.for_sources(spark, source_dir)
-    return lake, {t: lake.replace(getattr(m, t), "refined", t)[0] for t in needs}
+    with ThreadPoolExecutor(max_workers=max(1, len(needs))) as pool:
+        futures = {t: pool.submit(lake.replace, getattr(m, t), "refined", t) for t in needs}
+        return lake, {t: f.result()[0] for t, f in futures.items()}
 
 
 def gold_dim_locations(spark: SparkSession, source_dir: str) -> DataFrame:
