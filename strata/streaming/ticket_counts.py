@@ -41,6 +41,7 @@ def classify_late(tickets: DataFrame, prior_max=None, delay: dt.timedelta = DELA
     """
     rows = refined.fact_occurrences(tickets, carry=("file_time",)).filter(F.col("created_at").isNotNull())
     steps = rows.groupBy("file_time").agg(F.max("created_at").alias("_step_max"))
+    # one row per landing step: the running maximum is a short ordered series
     earlier = Window.orderBy("file_time").rowsBetween(Window.unboundedPreceding, -1)
     marks = steps.select("file_time", F.max("_step_max").over(earlier).alias("_seen"))
     if prior_max is not None:
