@@ -18,6 +18,7 @@ from strata.session import checkpoint_root
 log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "refined", "gold")
+LAKE_ROOT_CONF = "spark.strata.lake.root"
 
 
 class Lake:
@@ -30,9 +31,15 @@ class Lake:
 
     @classmethod
     def for_sources(cls, spark: SparkSession, source_dir: str, prefix: str = "strata") -> "Lake":
-        """A lake in the cluster's shared checkpoint folder, one per source folder."""
+        """The lake of one source folder.
+
+        It lives under ``spark.strata.lake.root`` when the session sets it (a
+        stable location, so reruns replace the same tables), else under the
+        application's shared checkpoint folder.
+        """
         tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
-        return cls(spark, f"{checkpoint_root(spark)}/lake_{tag}", f"{prefix}_{tag}")
+        base = spark.conf.get(LAKE_ROOT_CONF, None) or checkpoint_root(spark)
+        return cls(spark, f"{base.rstrip('/')}/lake_{tag}", f"{prefix}_{tag}")
 
     def schema(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"

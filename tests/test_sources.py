@@ -154,3 +154,15 @@ def test_lake_overwrite_checks_schema_and_append(spark, tmp_path):
     stored, n = lake.replace(spark.createDataFrame([(1,)], "id long"), "raw", "t")
     assert n == 1 and stored.columns == ["id"]
     assert lake.tables("raw") == ["t"]
+
+
+def test_lake_root_setting(spark, tmp_path):
+    from strata.lake import LAKE_ROOT_CONF, Lake
+
+    spark.conf.set(LAKE_ROOT_CONF, str(tmp_path / "stable"))
+    try:
+        lake = Lake.for_sources(spark, "/some/landing")
+        assert lake.root.startswith(str(tmp_path / "stable"))
+    finally:
+        spark.conf.unset(LAKE_ROOT_CONF)
+    assert not Lake.for_sources(spark, "/some/landing").root.startswith(str(tmp_path / "stable"))
