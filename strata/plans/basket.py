@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from strata.plans.gold import GOLD_CTES
 
 
-def product_pair_cooccurrence(sales: DataFrame, min_orders: int = 5) -> DataFrame:
+def product_pair_cooccurrence(
+    sales: DataFrame, min_orders: int = 5, products_per_task: int = 64, max_salt: int = 256
+) -> DataFrame:
     """Pairs of products in at least ``min_orders`` orders, with support and confidence.
 
     Each order counts as its set of distinct products among live items.  A
     pair can only reach ``min_orders`` if both products do, so baskets are
-    first cut to frequent products (the a-priori bound) before pairs are
-    formed within each order.
+    first cut to frequent products (the a-priori bound).  Pairs are then formed
+    within each order; an order with many distinct products is salted -- its
+    left-hand products spread over ``ceil(k / products_per_task)`` salts (at
+    most ``max_salt``) and its right-hand products repeated once per salt -- so
+    one huge basket is enumerated by many tasks instead of one.
     """
     baskets = (
         sales.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("is_cancelled") == 0))
@@ -24,10 +29,22 @@ def product_pair_cooccurrence(sales: DataFrame, min_orders: int = 5) -> DataFram
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = per_product.filter(F.col("_orders") >= min_orders).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    salts = kept.groupBy("order_id").agg(
+        F.least(F.lit(max_salt), F.ceil(F.count(F.lit(1)) / F.lit(products_per_task))).cast("int").alias("_salts")
+    )
+    sized = kept.join(salts, "order_id")
+    a = sized.select(
+        "order_id",
+        F.col("product_id").alias("product_a"),
+        F.pmod(F.xxhash64("product_id"), F.col("_salts")).cast("int").alias("_salt"),
+    )
+    b = sized.select(
+        "order_id",
+        F.col("product_id").alias("product_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
+    )
     pairs = (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "_salt"])
         .filter(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("together"))

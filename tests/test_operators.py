@@ -140,3 +140,24 @@ def test_fact_sales_key_options_and_star_join_grain(spark):
     cal = gold.dim_calendar(spark)
     assert gold.analytics_view(spark, sales, cal, products, sellers, locations).count() == 1
     assert gold.analytics_view(spark, sales, cal, products, sellers, locations, preserve_grain=False).count() == 4
+
+
+def test_pairs_with_a_huge_basket_match_brute_force(spark):
+    from itertools import combinations
+
+    from strata.plans.basket import product_pair_cooccurrence
+
+    rnd = random.Random(21)
+    rows = [("BIG", f"P{p:03d}", 0) for p in range(120)]  # one order holding most products
+    rows += [(f"O{o}", f"P{rnd.randint(0, 119):03d}", rnd.choice([0, 0, 0, 1])) for o in range(400) for _ in range(4)]
+    sales = spark.createDataFrame(rows, "order_id string, product_id string, is_cancelled int")
+    got = {(r.product_a, r.product_b): r.together for r in product_pair_cooccurrence(sales, 3, products_per_task=16).collect()}
+    baskets = {}
+    for o, p, c in rows:
+        if c == 0:
+            baskets.setdefault(o, set()).add(p)
+    counts = {}
+    for items in baskets.values():
+        for a, b in combinations(sorted(items), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    assert got == {k: v for k, v in counts.items() if v >= 3}
