@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.lake import Lake
 from strata.plans import approx, audits, basket, entities, gold, incremental, ml, quality, reports
 from strata.plans.model import SalesModel
-from strata.plans.refresh import LayeredRefresh
+from strata.plans.refresh import CLUSTER_BY, LayeredRefresh
 from strata.session import ensure_utc
 from strata.sources import EXPORT_TABLES, Exports, detect_delimiters
 
@@ -27,7 +27,8 @@ def _model(spark: SparkSession, source_dir: str) -> SalesModel:
 
 
 def _store(spark: SparkSession, source_dir: str, df: DataFrame, layer: str, table: str) -> DataFrame:
-    stored, _ = Lake.for_sources(spark, source_dir).replace(df, layer, table)
+    lake = Lake.for_sources(spark, source_dir)
+    stored, _ = lake.replace(df, layer, table, CLUSTER_BY.get(table, ()))
     return stored
 
 
@@ -99,7 +100,7 @@ def _gold_from_stored_refined(spark: SparkSession, source_dir: str, needs: tuple
     m = _model(spark, source_dir)
     lake = Lake.for_sources(spark, source_dir)
     with ThreadPoolExecutor(max_workers=max(1, len(needs))) as pool:
-        futures = {t: pool.submit(lake.replace, getattr(m, t), "refined", t) for t in needs}
+        futures = {t: pool.submit(lake.replace, getattr(m, t), "refined", t, CLUSTER_BY.get(t, ())) for t in needs}
         return lake, {t: f.result()[0] for t, f in futures.items()}
 
 
@@ -120,13 +121,17 @@ def gold_dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_fct_sales_master(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, r = _gold_from_stored_refined(spark, source_dir, ("fact_sales", "fact_logistics"))
-    return lake.replace(gold.fct_sales_master(r["fact_sales"], r["fact_logistics"]), "gold", "fct_sales_master")[0]
+    fact = gold.fct_sales_master(r["fact_sales"], r["fact_logistics"])
+    return lake.replace(fact, "gold", "fct_sales_master", CLUSTER_BY["fct_sales_master"])[0]
 
 
 def gold_fct_customer_experience(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, r = _gold_from_stored_refined(spark, source_dir, ("fact_occurrences",))
     return lake.replace(
-        gold.fct_customer_experience(r["fact_occurrences"]), "gold", "fct_customer_experience"
+        gold.fct_customer_experience(r["fact_occurrences"]),
+        "gold",
+        "fct_customer_experience",
+        CLUSTER_BY["fct_customer_experience"],
     )[0]
 
 

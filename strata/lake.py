@@ -65,12 +65,19 @@ class Lake:
             f"CREATE TABLE {name} USING parquet LOCATION '{self.location(layer, table)}'"
         )
 
-    def replace(self, df: DataFrame, layer: str, table: str) -> tuple[DataFrame, int]:
+    def replace(
+        self, df: DataFrame, layer: str, table: str, cluster_by: tuple[str, ...] = ()
+    ) -> tuple[DataFrame, int]:
         """Overwrite a table's rows and schema; return the stored table and its row count.
 
-        The count is read back from the stored files, where Parquet keeps row
-        counts in each footer, so it does not recompute the written frame.
+        ``cluster_by`` sorts rows within each write task (no shuffle), so the
+        Parquet min/max statistics of those columns let filtered scans skip
+        row groups.  The count is read back from the stored files, where
+        Parquet keeps row counts in each footer, so it does not recompute the
+        written frame.
         """
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("overwrite").parquet(self.location(layer, table))
         self._register(layer, table)
         rows = self.table(layer, table).count()

@@ -52,6 +52,14 @@ GOLD_TABLES = (
     "vw_analytics_master",
 )
 
+# Large facts are written sorted by their usual filter column within each task.
+CLUSTER_BY = {
+    "fact_sales": ("order_date",),
+    "fct_sales_master": ("order_date",),
+    "fact_logistics": ("dispatched_at",),
+    "fct_customer_experience": ("created_at",),
+}
+
 COUNT_SCHEMA = T.StructType(
     [T.StructField("raw_table", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -128,7 +136,10 @@ class LayeredRefresh:
         order whatever order the writes finish in.
         """
         with ThreadPoolExecutor(max_workers=self.parallel_writes) as pool:
-            futures = {t: pool.submit(self.lake.replace, df, layer, t) for t, df in frames.items()}
+            futures = {
+                t: pool.submit(self.lake.replace, df, layer, t, CLUSTER_BY.get(t, ()))
+                for t, df in frames.items()
+            }
             for table, future in futures.items():
                 self.counts.append((layer, table, future.result()[1]))
 
