@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.lake import Lake
 from strata.plans import gold, refined
 from strata.sources import Exports, read_regions_lines, read_seller_lines
 
@@ -106,3 +107,41 @@ class SalesModel:
             self.dim_sellers_gold,
             self.dim_locations_gold,
         )
+
+
+class StoredModel:
+    """The same attributes as :class:`SalesModel`, read from a refreshed lake.
+
+    Reports then scan stored, clustered gold tables instead of rebuilding
+    them from the landing exports.
+    """
+
+    REFINED = (
+        "dim_products",
+        "dim_clients",
+        "dim_regions",
+        "dim_sellers",
+        "fact_sales",
+        "fact_logistics",
+        "fact_occurrences",
+    )
+    GOLD = {
+        "dim_locations_gold": "dim_locations_gold",
+        "dim_products_gold": "dim_products_gold",
+        "dim_calendar": "dim_calendar",
+        "dim_sellers_gold": "dim_sellers",
+        "fct_sales_master": "fct_sales_master",
+        "fct_customer_experience": "fct_customer_experience",
+        "analytics": "vw_analytics_master",
+    }
+
+    def __init__(self, lake: Lake):
+        self.lake = lake
+        self.spark = lake.spark
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in self.REFINED:
+            return self.lake.table("refined", name)
+        if name in self.GOLD:
+            return self.lake.table("gold", self.GOLD[name])
+        raise AttributeError(name)

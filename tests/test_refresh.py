@@ -21,3 +21,20 @@ def test_full_refresh_and_rerun(spark, data_root, tmp_path):
     assert lake.table("gold", "vw_analytics_master").count() == items
     second = {(r.layer, r.table_name): r.row_count for r in LayeredRefresh(spark, lake, Exports(spark, src)).run().collect()}
     assert second == first
+
+
+def test_reports_on_stored_lake_equal_lazy_model(spark, data_root, tmp_path):
+    import oracle
+    from strata.plans import reports
+    from strata.plans.model import SalesModel, StoredModel
+
+    src = f"{data_root}/sf0.001"
+    lake = Lake(spark, str(tmp_path / "lake"), "t_stored")
+    LayeredRefresh(spark, lake, Exports(spark, src)).run()
+    stored, lazy = StoredModel(lake), SalesModel.from_sources(spark, src)
+    for build in (
+        lambda m: reports.net_revenue_by_year_category(m.analytics),
+        lambda m: reports.seller_performance_scorecard(m.fct_sales_master, m.fact_occurrences),
+        lambda m: reports.revenue_by_channel(m.fct_sales_master, m.dim_sellers),
+    ):
+        assert oracle.rows_of_spark(build(stored)) == oracle.rows_of_spark(build(lazy))
