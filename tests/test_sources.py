@@ -26,6 +26,7 @@ def test_detect_delimiters(spark):
 
 def test_seller_files_quotes_empty_fields_and_blank_lines(spark):
     header = "seller_id,seller_name,canal_id,regional_code,hire_date,status"
+    # made-up seller lines for the test
     df = lines_frame(
         spark,
         {
