@@ -198,9 +198,9 @@ def rolling_7day_net_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame
 def seller_performance_scorecard(sales: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Per seller: orders, items, units, values, cancellations and tickets on its orders.
 
-    Both the totals and the ticket count start from one aggregate per
-    (seller, order), so the item side is scanned and shuffled once and the
-    distinct-order count needs no separate distinct aggregation.
+    Totals and ticket counts come from one aggregate per (seller, order)
+    joined to the ticket count per order, so the item side is scanned and
+    shuffled once and the distinct-order count needs no distinct aggregation.
     """
     per_order = (
         sales.filter(F.col("seller_id").isNotNull())
@@ -213,23 +213,15 @@ def seller_performance_scorecard(sales: DataFrame, occurrences: DataFrame) -> Da
             F.sum("is_cancelled").alias("_cancelled"),
         )
     )
-    card = per_order.groupBy("seller_id").agg(
+    per_ticket_order = occurrences.groupBy("order_id").agg(F.count(F.lit(1)).alias("_t"))
+    return per_order.join(per_ticket_order, "order_id", "left").groupBy("seller_id").agg(
         F.count("order_id").alias("orders"),
         F.sum("_items").cast("bigint").alias("items"),
         F.sum("_units").cast("bigint").alias("units"),
         F.sum("_gross").cast(SUM_MONEY).alias("gross_value"),
         F.sum("_net").cast(SUM_MONEY).alias("net_revenue"),
         F.sum("_cancelled").cast("bigint").alias("cancelled_items"),
-    )
-    per_ticket_order = occurrences.groupBy("order_id").agg(F.count(F.lit(1)).alias("_t"))
-    tickets = (
-        per_order.select("seller_id", "order_id")
-        .join(per_ticket_order, "order_id")
-        .groupBy("seller_id")
-        .agg(F.sum("_t").alias("_tickets"))
-    )
-    return card.join(tickets, "seller_id", "left").select(
-        *card.columns, F.coalesce(F.col("_tickets"), F.lit(0)).cast("bigint").alias("tickets")
+        F.coalesce(F.sum("_t"), F.lit(0)).cast("bigint").alias("tickets"),
     )
 
 
