@@ -302,26 +302,30 @@ def top_sellers_per_region(sales: DataFrame, regions: DataFrame, k: int = 5) ->
 
 
 def freight_share_by_region(sales: DataFrame, regions: DataFrame, logistics: DataFrame) -> DataFrame:
-    """Freight relative to net revenue per sales region, each order's freight counted once."""
-    items = sales.filter(F.col("order_id").isNotNull()).join(regions, "seller_id", "left")
-    revenue = items.groupBy("region_name").agg(
-        F.count_distinct("order_id").alias("orders"),
-        _sum_or_zero("net_revenue").alias("net_revenue"),
+    """Freight relative to net revenue per sales region, each order's freight counted once.
+
+    Items are reduced to one row per (region, order) first; each such row
+    carries its order's freight, so one aggregation per region gives orders,
+    net revenue and freight from a single pass over the items.
+    """
+    per_region_order = (
+        sales.filter(F.col("order_id").isNotNull())
+        .join(regions, "seller_id", "left")
+        .groupBy("region_name", "order_id")
+        .agg(F.sum("net_revenue").alias("_net"))
     )
     freight_per_order = logistics.groupBy("order_id").agg(F.sum("shipping_cost").alias("_freight"))
-    region_orders = items.select("region_name", "order_id").distinct()
-    freight = (
-        region_orders.join(freight_per_order, "order_id", "left")
-        .groupBy("region_name")
-        .agg(_sum_or_zero("_freight").alias("freight"))
+    per_region = per_region_order.join(freight_per_order, "order_id", "left").groupBy("region_name").agg(
+        F.count(F.lit(1)).alias("orders"),
+        _sum_or_zero("_net").alias("net_revenue"),
+        _sum_or_zero("_freight").alias("freight"),
     )
-    joined = revenue.join(freight, revenue["region_name"].eqNullSafe(freight["region_name"]), "left")
     net = F.col("net_revenue")
-    return joined.select(
-        revenue["region_name"],
+    return per_region.select(
+        "region_name",
         "orders",
         "net_revenue",
-        F.coalesce(F.col("freight"), F.lit(0)).cast(SUM_MONEY).alias("freight"),
+        "freight",
         F.when(net != 0, F.col("freight").cast("double") / net.cast("double")).alias("freight_share"),
     )
 
