@@ -153,22 +153,25 @@ def product_completeness_report(products: DataFrame) -> DataFrame:
 
 
 def integrity(relation: str, child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column) -> DataFrame:
-    """Child rows, NULL/blank keys and orphans of one child-to-parent relation, on normalised keys."""
-    c = child.select(child_key.alias("_raw"))
-    c = c.withColumn("_k", normalize("_raw"))
-    p = parent.select(normalize(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull())
-    blank = F.col("_raw").isNull() | (F.trim("_raw") == "")
-    keyed = c.filter(~blank)
-    orphans = keyed.join(p, keyed["_k"] == p["_pk"], "left_anti")
-    counts = union_all(
-        c.select(F.lit(1).alias("n"), F.when(blank, 1).otherwise(0).alias("b"), F.lit(0).alias("o")),
-        orphans.select(F.lit(0).alias("n"), F.lit(0).alias("b"), F.lit(1).alias("o")),
+    """Child rows, NULL/blank keys and orphans of one child-to-parent relation, on normalised keys.
+
+    One pass over the child: its keys meet the distinct parent keys in a
+    left join, so counting rows, blanks and misses is a single aggregate.
+    """
+    c = child.select(child_key.alias("_raw")).withColumn("_k", normalize("_raw"))
+    p = (
+        parent.select(normalize(parent_key).alias("_pk"))
+        .filter(F.col("_pk").isNotNull())
+        .distinct()
+        .withColumn("_found", F.lit(True))
     )
-    return counts.agg(
+    blank = F.col("_raw").isNull() | (F.trim("_raw") == "")
+    joined = c.join(p, c["_k"] == p["_pk"], "left")
+    return joined.agg(
         F.lit(relation).alias("relation"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("null_key_rows"),
-        F.coalesce(F.sum("o"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count(F.lit(1)).alias("child_rows"),
+        F.count(F.when(blank, 1)).alias("null_key_rows"),
+        F.count(F.when(~blank & F.col("_found").isNull(), 1)).alias("orphan_rows"),
     )
 
 

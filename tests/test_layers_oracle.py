@@ -78,6 +78,13 @@ CASES = {
         lambda m: audits.column_profile_raw({t: m.exports.table(t) for t in audits.RAW_PROFILE_COLUMNS}),
         audits.COLUMN_PROFILE_RAW_SQL,
     ),
+    "integrity": (
+        lambda m: audits.referential_integrity_matrix(
+            m.exports.order_items, m.exports.order_headers, m.exports.deliveries, m.exports.tickets,
+            m.exports.product_dump, m.exports.crm_customers, m.seller_rows,
+        ),
+        audits.REFERENTIAL_INTEGRITY_MATRIX_SQL,
+    ),
     "region_orphans": (
         lambda m: audits.seller_region_orphans(m.dim_sellers, m.dim_regions, m.fct_sales_master),
         audits.SELLER_REGION_ORPHANS_SQL,
