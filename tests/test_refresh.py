@@ -21,6 +21,11 @@ def test_full_refresh_and_rerun(spark, data_root, tmp_path):
     assert lake.table("gold", "vw_analytics_master").count() == items
     second = {(r.layer, r.table_name): r.row_count for r in LayeredRefresh(spark, lake, Exports(spark, src)).run().collect()}
     assert second == first
+    import oracle
+    from strata.plans.refresh import FULL_REFRESH_SQL
+
+    want = {(l, t): n for l, t, n in oracle.duck(src).execute(FULL_REFRESH_SQL).fetchall()}
+    assert first == want
 
 
 def test_reports_on_stored_lake_equal_lazy_model(spark, data_root, tmp_path):
