@@ -139,7 +139,7 @@ def test_read_delimited_keeps_text(spark, tmp_path):
     assert [(r.code, r.n) for r in rows] == [("007", "1"), (None, "2")]
 
 
-def test_lake_overwrite_checks_schema_and_append(spark, tmp_path):
+def test_lake_overwrite_refuses_other_schema_and_appends(spark, tmp_path):
     import pytest
 
     from strata.lake import Lake
