@@ -1,11 +1,13 @@
 """Connected components of a bipartite node-group membership graph.
 
-Nodes linked through a shared group belong to one component.  Labels start
-as the node itself and repeatedly take the smallest label seen through any
-shared group (two aggregations per round, both combined map-side), until no
-label changes.  No pair of nodes is ever materialised: a group with a
-million members costs a million rows per round, not a trillion pairs.
-Labels are checkpointed every round so the plan never grows.
+Nodes linked through a shared group belong to one component.  Each round
+every group offers its smallest label to its members, the offer also reaches
+the node that a member's label names, and labels then take their label's
+label.  Long chains shrink by a factor every round, so the number of rounds
+grows with the logarithm of the longest chain.  No pair of nodes is ever
+materialised: a group with a million members costs a million rows per round.
+Labels are checkpointed every round, so the plan never grows and a lost
+executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,24 +16,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, membership: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, membership: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node of each component labels it.
 
     ``nodes`` has a ``node`` column; ``membership`` has ``node`` and ``group``.
+    Members that ``nodes`` does not hold are ignored.
     """
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    members = membership.select("node", "group").distinct().checkpoint()
-    for _ in range(max_rounds):
-        group_min = members.join(labels, "node").groupBy("group").agg(F.min("label").alias("g"))
-        offered = members.join(group_min, "group").groupBy("node").agg(F.min("g").alias("offer"))
-        new = labels.join(offered, "node", "left").select(
-            "node",
-            F.col("label").alias("_old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
+    members = membership.select("node", "group").distinct().join(labels.select("node"), "node").checkpoint()
+    while True:
+        labelled = members.join(labels, "node")
+        group_min = labelled.groupBy("group").agg(F.min("label").alias("offer"))
+        offers = labelled.join(group_min, "group").filter(F.col("offer") < F.col("label"))
+        offered = (
+            offers.select(F.explode(F.array("node", "label")).alias("node"), "offer")
+            .groupBy("node")
+            .agg(F.min("offer").alias("offer"))
         )
-        new = new.checkpoint()
-        changed = new.filter(F.col("label") < F.col("_old")).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+        hooked = labels.join(offered, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", "offer").alias("label")
+        ).checkpoint()
+        if hooked.filter(F.col("label") < F.col("old")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("parent"))
+        labels = hooked.join(parents, "label").select("node", F.col("parent").alias("label")).checkpoint()

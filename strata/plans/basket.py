@@ -9,7 +9,7 @@ from strata.plans.gold import GOLD_CTES
 
 
 def product_pair_cooccurrence(
-    sales: DataFrame, min_orders: int = 5, products_per_task: int = 64, max_salt: int = 256
+    sales: DataFrame, min_orders: int = 5, products_per_task: int = 64
 ) -> DataFrame:
     """Pairs of products in at least ``min_orders`` orders, with support and confidence.
 
@@ -17,20 +17,21 @@ def product_pair_cooccurrence(
     pair can only reach ``min_orders`` if both products do, so baskets are
     first cut to frequent products (the a-priori bound).  Pairs are then formed
     within each order; an order with many distinct products is salted -- its
-    left-hand products spread over ``ceil(k / products_per_task)`` salts (at
-    most ``max_salt``) and its right-hand products repeated once per salt -- so
-    one huge basket is enumerated by many tasks instead of one.
+    left-hand products spread over ``ceil(k / products_per_task)`` salts and its
+    right-hand products repeated once per salt -- so one huge basket is
+    enumerated by many tasks instead of one.
     """
     baskets = (
         sales.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("is_cancelled") == 0))
         .select("order_id", "product_id")
         .distinct()
+        .checkpoint()
     )
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = per_product.filter(F.col("_orders") >= min_orders).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
     salts = kept.groupBy("order_id").agg(
-        F.least(F.lit(max_salt), F.ceil(F.count(F.lit(1)) / F.lit(products_per_task))).cast("int").alias("_salts")
+        F.ceil(F.count(F.lit(1)) / F.lit(products_per_task)).cast("int").alias("_salts")
     )
     sized = kept.join(salts, "order_id")
     a = sized.select(

@@ -90,6 +90,14 @@ def test_connected_components_chain_and_star(spark):
     assert got["alone"] == "alone"
 
 
+def test_connected_components_of_a_long_chain(spark):
+    ids = random.Random(5).sample(range(1000), 400)
+    links = [(n, g) for g, pair in enumerate(zip(ids, ids[1:])) for n in pair]
+    mem = spark.createDataFrame(links, "node int, group int")
+    got = connected_components(mem.select("node"), mem).collect()
+    assert len(got) == 400 and {r.component for r in got} == {min(ids)}
+
+
 def test_next_within_key_with_a_hot_key(spark):
     import datetime as dt
 
