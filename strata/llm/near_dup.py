@@ -235,9 +235,3 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         )
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
-
-
-def keep_one_of_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without those that are near copies of one with a smaller id."""
-    dropped = near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")

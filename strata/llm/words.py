@@ -82,6 +82,10 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def hash_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of parts of the text, equal to that of a word with the same bytes."""
+        return runs_hash(_BYTE_CODES[self.data], starts, ends)
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
@@ -102,12 +106,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; ``lower`` maps A-Z to a-z before hashing."""
+def split_words(column: pa.Array, lower: bool = False, separators: np.ndarray = IS_SPACE) -> Words:
+    """Words of every text; ``lower`` maps A-Z to a-z before hashing, ``separators`` marks bytes between words."""
     data, offsets = text_bytes(column)
     if lower:
         data = _LOWER[data]
-    inside = ~IS_SPACE[data]
+    inside = ~separators[data]
     border = np.zeros(len(data) + 1, bool)
     border[offsets] = True
     before = np.r_[False, inside]
