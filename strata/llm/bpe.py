@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from strata.llm.words import blocks
 
 #: Words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 #: Pairs of tokens whose compatibility a worker remembers.
 REMEMBERED_PAIRS = 500_000
 _LAST = 0x2000

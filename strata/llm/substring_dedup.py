@@ -32,6 +32,8 @@ COVER = (0, 1, 3, 9)
 ANCHOR = MATCH - PERIOD + 1
 #: Hashes that a task gathers before it packs and sends them.
 SLICE = 1_500_000
+#: Parts that hashes are dealt over at least; more come with more shuffle partitions.
+MIN_BUCKETS = 32
 
 _ENTRIES = "bucket long, docs binary, counts binary, positions binary, hashes binary"
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
@@ -160,8 +162,11 @@ def _later_windows(docs: DataFrame, anchors: DataFrame, buckets: int) -> DataFra
         known_doc, known_position, _ = _unpack(table.filter(table["hashes"].is_null()), np.uint64)
         return _by_document(np.r_[doc[order[~new]], known_doc], np.r_[position[order[~new]], known_position])
 
-    marked = _with_lists(docs, anchors).filter("lists IS NOT NULL")
-    packed = marked.mapInArrow(lambda batches: _gather(batches, windows, send), _ENTRIES)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # filtered here, not in the plan, so that this join and the last one share one shuffle of the texts
+        yield from _gather((b.filter(b["lists"].is_valid()) for b in batches), windows, send)
+
+    packed = _with_lists(docs, anchors).mapInArrow(search, _ENTRIES)
     return packed.groupBy("bucket").applyInArrow(meet, "doc long, positions binary")
 
 
@@ -180,7 +185,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     null id keep all their words and do not count as earlier.  Other columns
     are ignored.
     """
-    buckets = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
+    buckets = max(MIN_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
     named = texts.filter("doc IS NOT NULL")
     later = _later_windows(texts, _shared_anchors(named, buckets), buckets)
