@@ -64,7 +64,7 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - sums[:, None], -50, 50)))
 
 
-def _fit(x: np.ndarray, grades: np.ndarray, steps: int = 400, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def _fit(x: np.ndarray, grades: np.ndarray, steps: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by Adam on the summed log loss of all thresholds."""
     top = int(grades.max())
     above = (grades[:, None] > np.arange(top)).astype(np.float32)
