@@ -398,7 +398,7 @@ def incremental_headers_merge(spark: SparkSession, source_dir: str) -> DataFrame
     """Load header files in arrival order into the current-header table, restartably."""
     e = _model(spark, source_dir).exports
     lake = Lake.for_sources(spark, source_dir)
-    return incremental.run_file_batches(
+    return incremental.merge_pending_files(
         lake, "refined", "current_headers", e.order_headers, incremental.merge_headers
     )
 
@@ -407,7 +407,7 @@ def ticket_latest_status_upsert(spark: SparkSession, source_dir: str) -> DataFra
     """Upsert ticket exports in arrival order into the current-ticket table, restartably."""
     e = _model(spark, source_dir).exports
     lake = Lake.for_sources(spark, source_dir)
-    return incremental.run_file_batches(
+    return incremental.merge_pending_files(
         lake, "refined", "current_tickets", e.tickets, incremental.merge_tickets
     )
 

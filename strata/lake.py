@@ -1,15 +1,19 @@
 """The layered table store: raw, refined and gold schemas under one prefix.
 
 Tables are Parquet files under a root folder, registered in the session
-catalog as ``<prefix>_<layer>.<table>``.  Every write replaces the table's
-rows and schema, so rerunning a job -- or a whole refresh after a crash at
-any point -- leaves the same tables as one clean run.
+catalog as ``<prefix>_<layer>.<table>``.  Every write makes a new version of the
+table in a folder of its own, and the newest version whose write was committed
+is the table.  A stop during a write therefore leaves the rows from before
+it, and another session finds the same tables on storage.  Old versions stay
+for readers that still use them, until storage retention removes them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +23,8 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "refined", "gold")
 LAKE_ROOT_CONF = "spark.strata.lake.root"
+VERSION = re.compile("v[0-9]{8}-")
+VERSION_START = "v00000000-"
 
 
 class Lake:
@@ -50,6 +56,22 @@ class Lake:
     def location(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def _versions(self, layer: str, table: str) -> list[str]:
+        """Names of the committed versions of a table, oldest first."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path
+        folder = path(self.location(layer, table))
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        names = [x.getPath().getName() for x in files.listStatus(folder)] if files.exists(folder) else []
+        return sorted(n for n in names if VERSION.match(n) and files.exists(path(folder, f"{n}/_SUCCESS")))
+
+    def current(self, layer: str, table: str) -> str:
+        """Folder of the newest committed version of a table."""
+        versions = self._versions(layer, table)
+        if not versions:
+            raise LookupError(f"no table {layer}.{table} below {self.root}")
+        return f"{self.location(layer, table)}/{versions[-1]}"
+
     def create_layers(self, *layers: str) -> None:
         for layer in layers or LAYERS:
             self.spark.sql(
@@ -62,13 +84,13 @@ class Lake:
         name = self.name(layer, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} USING parquet LOCATION '{self.location(layer, table)}'"
+            f"CREATE TABLE {name} USING parquet LOCATION '{self.current(layer, table)}'"
         )
 
     def replace(
         self, df: DataFrame, layer: str, table: str, cluster_by: tuple[str, ...] = ()
     ) -> tuple[DataFrame, int]:
-        """Overwrite a table's rows and schema; return the stored table and its row count.
+        """Store a new version of a table's rows and schema; return the stored table and its row count.
 
         ``cluster_by`` sorts rows within each write task (no shuffle), so the
         Parquet min/max statistics of those columns let filtered scans skip
@@ -78,7 +100,8 @@ class Lake:
         """
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)
-        df.write.mode("overwrite").parquet(self.location(layer, table))
+        number = int(([VERSION_START] + self._versions(layer, table))[-1][1:9]) + 1
+        df.write.parquet(f"{self.location(layer, table)}/v{number:08d}-{uuid.uuid4().hex[:8]}")
         self._register(layer, table)
         rows = self.table(layer, table).count()
         log.info("wrote %s.%s: %d rows", layer, table, rows)
@@ -95,15 +118,19 @@ class Lake:
 
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Add rows to a table, matching columns by name."""
-        df.write.mode("append").parquet(self.location(layer, table))
+        df.write.mode("append").parquet(self.current(layer, table))
         self._register(layer, table)
         return self.table(layer, table)
 
     def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+        if not self.exists(layer, table):  # a view
+            return self.spark.table(self.name(layer, table))
+        if not self.spark.catalog.tableExists(self.name(layer, table)):
+            self._register(layer, table)
+        return self.spark.read.parquet(self.current(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(layer, table))
+        return bool(self._versions(layer, table))
 
     def publish_view(self, layer: str, view: str, sql_template: str, **tables: str) -> DataFrame:
         """Create or replace a stored view whose SQL names tables of this lake."""

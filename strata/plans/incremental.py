@@ -101,56 +101,39 @@ def merge_scd2(history: DataFrame | None, products: DataFrame) -> DataFrame:
 
 # --- restartable merges over landing files ---------------------------------
 
-def pending_file_batches(
-    source: DataFrame, done: DataFrame | None, files_per_batch: int
-) -> list[list[str]]:
-    """Not-yet-merged files in ``file_time`` order, cut into batches.
-
-    Only the file list (one row per landing file) reaches the driver.
-    """
-    files = source.groupBy("source_file").agg(F.min("file_time").alias("file_time"))
-    if done is not None:
-        files = files.join(done.select("source_file"), "source_file", "left_anti")
-    ordered = [r["source_file"] for r in files.orderBy("file_time", "source_file").collect()]
-    return [ordered[i : i + files_per_batch] for i in range(0, len(ordered), files_per_batch)]
-
-
-def run_file_batches(
+def merge_pending_files(
     lake: Lake,
     layer: str,
     table: str,
     source: DataFrame,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    files_per_batch: int = 256,
 ) -> DataFrame:
-    """Merge landing files into ``table`` batch by batch, exactly once per file.
-
-    The stored table carries ``_through``, the number of the last batch merged
-    into it, and a progress table maps every file to its batch number.  The
-    progress row is written before the merge, the table after it; on restart
-    only files of batches up to ``_through`` count as done, so a stop at any
-    point neither loses a file nor merges one twice.
+    """Merge the landing files that ``table`` does not hold yet, exactly once per file.
+
+    The stored table carries ``_through``, the number of the last merge in it,
+    and a progress table maps every file to the merge that took it.  Progress is
+    stored before the table; on a restart only files of merges up to
+    ``_through`` count as done.  Both tables keep their last committed version
+    until the next one is complete, so a stop at any point neither loses a
+    file nor merges one twice.
     """
-    spark = source.sparkSession
     progress = f"{table}_files"
-    through = 0
-    if lake.exists(layer, table):
-        through = lake.table(layer, table).agg(F.max("_through")).first()[0] or 0
-    done = None
-    if lake.exists(layer, progress):
-        done = lake.table(layer, progress).filter(F.col("batch_no") <= through).checkpoint()
-        lake.replace(done, layer, progress)
-    for k, files in enumerate(pending_file_batches(source, done, files_per_batch), start=through + 1):
-        record = spark.createDataFrame([(f, k) for f in files], "source_file string, batch_no int")
-        if lake.exists(layer, progress):
-            lake.append(record, layer, progress)
-        else:
-            lake.replace(record, layer, progress)
-        batch = source.filter(F.col("source_file").isin(*files))
-        current = lake.table(layer, table).drop("_through") if lake.exists(layer, table) else None
-        merged = merge(current, batch).withColumn("_through", F.lit(k)).checkpoint()
-        lake.replace(merged, layer, table)
-    return lake.table(layer, table).drop("_through")
+    stored = lake.table(layer, table) if lake.exists(layer, table) else None
+    through = (stored.agg(F.max("_through")).first()[0] or 0) if stored is not None else 0
+    files = source.select("source_file").distinct()
+    pending = source
+    if through and lake.exists(layer, progress):
+        done = lake.table(layer, progress).filter(F.col("batch_no") <= through)
+        files = files.join(done, "source_file", "left_anti")
+        pending = source.join(done, "source_file", "left_anti")
+        if files.isEmpty():
+            return stored.drop("_through")
+        files = files.withColumn("batch_no", F.lit(through + 1)).unionByName(done)
+    else:
+        files = files.withColumn("batch_no", F.lit(through + 1))
+    lake.replace(files, layer, progress)
+    merged = merge(stored.drop("_through") if stored is not None else None, pending)
+    return lake.replace(merged.withColumn("_through", F.lit(through + 1)), layer, table)[0].drop("_through")
 
 
 HEADER_STATE = ("order_id", "order_date", "customer_id", "seller_id", "source_file", "file_time")

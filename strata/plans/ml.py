@@ -258,7 +258,7 @@ def ticket_severity_classifier(features: DataFrame) -> tuple[PipelineModel, Data
     )
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="notes", outputCol="tokens", pattern="\\W+", minTokenLength=2),
+            RegexTokenizer(inputCol="notes", outputCol="tokens", pattern="[^\\p{L}\\p{N}]+"),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14),
             IDF(inputCol="tf", outputCol="tfidf"),
             *_categorical_stages(["occurrence_type"]),

@@ -537,7 +537,7 @@ def price_deviation_vs_list(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         F.avg("_dev").alias("avg_deviation"),
         F.max(F.abs("_dev")).alias("max_abs_deviation"),
-        F.count(F.when(F.abs("_dev") > 0.10, 1)).alias("items_over_10pct"),
+        F.count(F.when(F.abs(F.col("unit_price") - F.col("list_price")) * 10 > F.col("list_price"), 1)).alias("items_over_10pct"),
     )
 
 
@@ -831,12 +831,13 @@ PRICE_DEVIATION_VS_LIST_SQL = "WITH " + GOLD_CTES + """, lp AS (
         SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY last_api_update DESC NULLS LAST,
                price_reference DESC NULLS LAST) AS rn FROM r_dim_products) WHERE rn = 1
 ), m AS (
-    SELECT s.product_id, (CAST(s.unit_price AS DOUBLE) - CAST(lp.list_price AS DOUBLE)) / CAST(lp.list_price AS DOUBLE) AS dev
+    SELECT s.product_id, (CAST(s.unit_price AS DOUBLE) - CAST(lp.list_price AS DOUBLE)) / CAST(lp.list_price AS DOUBLE) AS dev,
+           abs(s.unit_price - lp.list_price) * 10 > lp.list_price AS far
     FROM r_fact_sales s JOIN lp ON s.product_id = lp.product_code
     WHERE lp.list_price > 0 AND s.unit_price IS NOT NULL
 )
 SELECT product_id, count(*) AS items, avg(dev) AS avg_deviation, max(abs(dev)) AS max_abs_deviation,
-       count(*) FILTER (WHERE abs(dev) > 0.10) AS items_over_10pct
+       count(*) FILTER (WHERE far) AS items_over_10pct
 FROM m GROUP BY product_id
 """
 

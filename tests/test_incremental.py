@@ -44,11 +44,11 @@ def test_header_batches_restart(spark, model, tmp_path):
     files = [r.source_file for r in headers.select("source_file").distinct().orderBy("source_file").collect()]
     first_files = files[: len(files) // 3]
     # stop after a third of the files have landed, then restart over everything
-    incremental.run_file_batches(
-        lake, "refined", "current", headers.filter(F.col("source_file").isin(*first_files)), incremental.merge_headers, 97
+    incremental.merge_pending_files(
+        lake, "refined", "current", headers.filter(F.col("source_file").isin(*first_files)), incremental.merge_headers
     )
-    done = incremental.run_file_batches(lake, "refined", "current", headers, incremental.merge_headers, 97)
-    again = incremental.run_file_batches(lake, "refined", "current", headers, incremental.merge_headers, 97)
+    done = incremental.merge_pending_files(lake, "refined", "current", headers, incremental.merge_headers)
+    again = incremental.merge_pending_files(lake, "refined", "current", headers, incremental.merge_headers)
     want = incremental.merge_headers(None, headers)
     assert rows(done) == rows(want) == rows(again)
     progress = lake.table("refined", "current_files")
@@ -58,7 +58,35 @@ def test_header_batches_restart(spark, model, tmp_path):
 def test_ticket_exports_counted_once_across_batches(spark, model, tmp_path):
     tickets = model.exports.tickets
     lake = Lake(spark, str(tmp_path / "lake"), "t_tk")
-    got = incremental.run_file_batches(lake, "refined", "tickets", tickets, incremental.merge_tickets, 50)
+    got = incremental.merge_pending_files(lake, "refined", "tickets", tickets, incremental.merge_tickets)
     want = incremental.merge_tickets(None, tickets)
     assert rows(got) == rows(want)
     assert got.agg(F.sum("exports")).first()[0] == tickets.count()
+
+
+def test_a_stop_while_writing_keeps_the_merge_exact(spark, model, tmp_path, monkeypatch):
+    tickets = model.exports.tickets
+    want = rows(incremental.merge_tickets(None, tickets))
+    early = tickets.filter(F.col("file_time") < F.lit("2025-06-01").cast("timestamp"))
+    for stop_at in (1, 2):  # the progress table, then the ticket table
+        root = str(tmp_path / f"lake{stop_at}")
+        merge = lambda prefix, source: incremental.merge_pending_files(
+            Lake(spark, root, prefix), "refined", "tickets", source, incremental.merge_tickets
+        )
+        merge(f"first{stop_at}", early)
+        writes, replace = [], Lake.replace
+
+        def stopping(lake, df, layer, table, *args):
+            writes.append(table)
+            if len(writes) == stop_at:
+                df.write.parquet(f"{lake.location(layer, table)}/v00000099-half")
+                (tmp_path / f"lake{stop_at}" / layer / table / "v00000099-half" / "_SUCCESS").unlink()
+                raise InterruptedError
+            return replace(lake, df, layer, table, *args)
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(Lake, "replace", stopping)
+            merge(f"first{stop_at}", tickets)
+        # another catalog prefix stands for a session that knows no table yet
+        assert rows(merge(f"second{stop_at}", tickets)) == want
+        assert rows(merge(f"third{stop_at}", tickets)) == want

@@ -64,7 +64,7 @@ def test_clustered_fact_skips_row_groups(spark, data_root, tmp_path):
     m = SalesModel.from_sources(spark, f"{data_root}/sf0.01")
     lake = Lake(spark, str(tmp_path / "lake"), "t_cluster")
     stored, n = lake.replace(m.fct_sales_master.coalesce(1), "gold", "fct", ("order_date",))
-    dates = [r.order_date for r in spark.read.parquet(lake.location("gold", "fct")).select("order_date").collect()]
+    dates = [r.order_date for r in spark.read.parquet(lake.current("gold", "fct")).select("order_date").collect()]
     present = [d for d in dates if d is not None]
     assert n == m.exports.order_items.count() and present == sorted(present)
     plan = plan_of(stored.filter("order_date = DATE'2025-03-05'"))
