@@ -130,7 +130,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     counts = text_counts(docs)
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    cutoffs = certified_cutoffs(text_counts(docs.join(good, "doc_id", "left_semi")).filter(f"n_words >= {MIN_WORDS}"))
+    # joined after counting, so that counts are shuffled and texts are not
+    cutoffs = certified_cutoffs(counts.join(good, "doc_id", "left_semi").filter(f"n_words >= {MIN_WORDS}"))
     measures = _measures()
     broken = [(_stratum() == stratum) & (measures[name] > cutoff) for (stratum, name), cutoff in sorted(cutoffs.items())]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
