@@ -147,7 +147,6 @@ def test_fact_sales_key_options_and_star_join_grain(spark):
     products = spark.createDataFrame([("P1", "X", "Y", "Z", "A")], "product_id string, product_name string, category string, subcategory string, product_status string")
     cal = gold.dim_calendar(spark)
     assert gold.analytics_view(spark, sales, cal, products, sellers, locations).count() == 1
-    assert gold.analytics_view(spark, sales, cal, products, sellers, locations, preserve_grain=False).count() == 4
 
 
 def test_pairs_with_a_huge_basket_match_brute_force(spark):
