@@ -37,10 +37,11 @@ TIMESTAMP_LAYOUTS: dict[str, str] = {
 EVENT_TIMESTAMP_LAYOUTS = ("yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm", "yyyy-MM-dd")
 
 ISO_DATETIME = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
-HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+NO_SECONDS = r"([T ][0-9]{2}:[0-9]{2})(Z|[+-].*)?$"
+HAS_ZONE = r":[0-9.]+(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -98,8 +99,10 @@ def parse_timestamp_multi(
 def parse_iso_timestamp(c: Column | str) -> Column:
     """ISO-8601 date-time, ``T`` or space separated, honouring ``Z`` or an offset.
 
+    Seconds may be missing and an offset may be ``+02:00``, ``+0200`` or ``+02``.
     A value without a zone is taken as UTC; anything else gives NULL.
     """
     c = _col(c).cast("string")
-    zoned = F.when(c.rlike(HAS_ZONE), c).otherwise(F.concat(c, F.lit("+00:00")))
+    full = F.regexp_replace(c, NO_SECONDS, "$1:00$2")
+    zoned = F.when(full.rlike(HAS_ZONE), full).otherwise(F.concat(full, F.lit("+00:00")))
     return F.when(c.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))

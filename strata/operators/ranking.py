@@ -9,7 +9,8 @@ while no task ever sorts a whole hot group.
 ``count_below`` gives, for every row, how many rows hold a strictly smaller
 value, as a distributed prefix sum: distinct values are cut into ranges at
 approximate quantiles, prefix-summed within each range, and offset by the
-totals of the earlier ranges.
+totals of the earlier ranges.  ``order_statistics`` reads exact order
+statistics, such as quantiles, from the same sums.
 
 ``next_within_key`` finds each row's next larger value within its key (the
 end of a validity interval) per (key, value slice), borrowing across slice
@@ -41,14 +42,8 @@ def top_k_with_ties(
     return survivors.withColumn(rank_col, F.rank().over(final)).filter(F.col(rank_col) <= k)
 
 
-def count_below(
-    df: DataFrame, value_col: str, out_col: str, ranges: int = 64, descending: bool = False
-) -> DataFrame:
-    """Add ``out_col``: the number of rows with a strictly smaller value.
-
-    ``descending=True`` counts rows with a strictly larger value instead.
-    NULL values get NULL.
-    """
+def _values_with_counts_below(df: DataFrame, value_col: str, out_col: str, ranges: int, descending: bool) -> DataFrame:
+    """Each distinct value with the number of rows before it."""
     v = F.col(value_col)
     key = (-v.cast("double")) if descending else v.cast("double")
     hist = (
@@ -84,12 +79,36 @@ def count_below(
         ),
     )
     # offsets has one row per range: its size is fixed by ``ranges``.
-    below = within.join(F.broadcast(offsets), "_range").select(
+    return within.join(F.broadcast(offsets), "_range").select(
         value_col, (F.col("_offset") + F.col("_within")).cast("bigint").alias(out_col)
     )
+
+
+def count_below(
+    df: DataFrame, value_col: str, out_col: str, ranges: int = 64, descending: bool = False
+) -> DataFrame:
+    """Add ``out_col``: the number of rows with a strictly smaller value.
+
+    ``descending=True`` counts rows with a strictly larger value instead.
+    NULL values get NULL.
+    """
+    below = _values_with_counts_below(df, value_col, out_col, ranges, descending)
     return df.join(below, on=value_col, how="left")
 
 
+def order_statistics(
+    df: DataFrame, value_col: str, ranks: Sequence[int], ranges: int = 64, descending: bool = False
+) -> list:
+    """The exact values at ``ranks`` (from 1) when rows are sorted by ``value_col``, NULLs left out.
+
+    A rank beyond the last row gives the last value; without rows all are None.
+    """
+    below = _values_with_counts_below(df, value_col, "_below", ranges, descending)
+    last = F.min if descending else F.max
+    found = below.agg(*[last(F.when(F.col("_below") < k, F.col(value_col))).alias(f"_{i}") for i, k in enumerate(ranks)])
+    return list(found.first())
+
+
 def next_within_key(
     df: DataFrame, key: str, order_col: str, out_col: str, ranges: int = 64
 ) -> DataFrame:

@@ -207,47 +207,43 @@ def _leaves(schema: T.StructType, prefix: str = "") -> list[tuple[str, T.DataTyp
     return out
 
 
-def column_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """Per column (struct leaves as ``parent.leaf``): rows, NULLs, blanks, distinct values, longest text."""
-    leaves = _leaves(df.schema)
-    flat = df.select(*[F.col(n).alias(f"c{i}") for i, (n, _) in enumerate(leaves)])
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, (_, t) in enumerate(leaves):
-        c = F.col(f"c{i}")
-        text = isinstance(t, T.StringType)
-        aggs += [
-            F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
-            (F.count(F.when(F.trim(c) == "", 1)) if text else F.lit(0).cast("bigint")).alias(f"b{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
-            (F.max(F.length(c)) if text else F.lit(None).cast("int")).alias(f"l{i}"),
-        ]
-    wide = flat.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(n).alias("column_name"),
-                F.col(f"n{i}").cast("bigint").alias("null_count"),
-                F.col(f"b{i}").cast("bigint").alias("blank_count"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_count"),
-                F.col(f"l{i}").cast("int").alias("max_length"),
-            )
-            for i, (n, _) in enumerate(leaves)
-        ]
-    )
-    return wide.select(F.lit(table_name).alias("table_name"), "rows", F.explode(per_column).alias("p")).select(
-        "table_name",
-        "p.column_name",
-        "rows",
-        "p.null_count",
-        "p.blank_count",
-        "p.distinct_count",
-        "p.max_length",
+def column_profile_raw(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, blanks, distinct values and longest text of every column of the given tables.
+
+    Struct leaves count as columns named ``parent.leaf``.  Equal values of a
+    column are counted together first, so each value is shuffled once per
+    task at most and every figure follows from those counts.
+    """
+    columns, values = [], []
+    for table, df in tables.items():
+        leaves = _leaves(df.schema)
+        columns += [(table, i, name, isinstance(t, T.StringType)) for i, (name, t) in enumerate(leaves)]
+        texts = F.array(*[F.col(name).cast("string") for name, _ in leaves])
+        values.append(df.select(F.lit(table).alias("table_name"), F.posexplode(texts).alias("_position", "_value")))
+    value = F.col("_value")
+    counts = union_all(*values).groupBy("table_name", "_position", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    profile = counts.groupBy("table_name", "_position").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(value.isNull(), F.col("_n"))).alias("_nulls"),
+        F.sum(F.when(F.trim(value) == "", F.col("_n"))).alias("_blanks"),
+        F.count(value).alias("_distinct"),
+        F.max(F.length(value)).alias("_longest"),
     )
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame(columns, "table_name string, _position int, column_name string, _is_text boolean")
 
+    def count(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
-def column_profile_raw(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Profile every column of every given raw table."""
-    return union_all(*[column_profile(name, df) for name, df in tables.items()])
+    return names.join(profile, ["table_name", "_position"], "left").select(
+        "table_name",
+        "column_name",
+        count("_rows").alias("rows"),
+        count("_nulls").alias("null_count"),
+        F.when(F.col("_is_text"), count("_blanks")).otherwise(0).alias("blank_count"),
+        count("_distinct").alias("distinct_count"),
+        F.when(F.col("_is_text"), F.col("_longest")).alias("max_length"),
+    )
 
 
 QUARANTINE_FIELDS = {

@@ -173,12 +173,17 @@ def monthly_category_history(sales: DataFrame, products: DataFrame) -> DataFrame
 def category_demand_forecast(history: DataFrame, horizon: int = 3) -> DataFrame:
     """Least-squares linear trend per category, extended ``horizon`` months past the last month.
 
-    The fit needs only five sums per category (n, Σx, Σy, Σxy, Σx²), so it is
-    one aggregation however long the history is.  Forecasts are floored at 0.
+    A category's series runs from its first sale to the last month of the
+    history; months without sales count as 0.  The fit needs only five sums per
+    category (n, Σx, Σy, Σxy, Σx²).  Forecasts are floored at 0.
     """
     base = history.agg(F.min("month").alias("m0"), F.max("month").alias("m1")).first()
     x = F.months_between(F.col("month"), F.lit(base["m0"])).cast("double")
-    sums = history.withColumn("_x", x).groupBy("category").agg(
+    months = history.groupBy("category").agg(F.min("month").alias("_first")).select(
+        "category", F.explode(F.sequence("_first", F.lit(base["m1"]), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    series = months.join(history, ["category", "month"], "left").fillna(0, ["units", "net_revenue"])
+    sums = series.withColumn("_x", x).groupBy("category").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum("_x").alias("sx"),
         F.sum(F.col("_x") * F.col("_x")).alias("sxx"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import label_missing
 from strata.operators import pick_one
-from strata.operators.ranking import count_below, top_k_with_ties
+from strata.operators.ranking import order_statistics, top_k_with_ties
 from strata.plans.gold import GOLD_CTES
 
 SUM_MONEY = "decimal(28,2)"
@@ -144,12 +144,20 @@ def cumulative_revenue_by_month(sales: DataFrame) -> DataFrame:
 
 
 def customer_first_order_cohorts(sales: DataFrame) -> DataFrame:
-    """Customers by first order month, with activity and revenue in each later month."""
-    rows = sales.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    first = rows.groupBy("customer_id").agg(_month_of(F.min("order_date")).alias("cohort_month"))
-    joined = rows.join(first, "customer_id")
-    months = F.months_between(_month("order_date"), F.col("cohort_month")).cast("int")
-    return joined.groupBy("cohort_month", months.alias("months_since")).agg(
+    """Customers by first order month, with activity and revenue in each later month.
+
+    The fact is reduced once to one row per customer, month and order, from
+    which both the first months and the activity are taken.
+    """
+    orders = (
+        sales.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", _month("order_date").alias("month"), "order_id")
+        .agg(F.sum("net_revenue").alias("net_revenue"))
+        .checkpoint()
+    )
+    first = orders.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    months = F.months_between("month", "cohort_month").cast("int")
+    return orders.join(first, "customer_id").groupBy("cohort_month", months.alias("months_since")).agg(
         F.count_distinct("customer_id").alias("active_customers"),
         F.count_distinct("order_id").alias("orders"),
         _sum_money("net_revenue").alias("net_revenue"),
@@ -279,9 +287,9 @@ def top_products_by_net_revenue(sales: DataFrame, products: DataFrame, k: int =
     ).select("product_id", F.col("v.category").alias("category"))
     per_product = (
         sales.filter(F.col("product_id").isNotNull())
-        .join(category, "product_id", "left")
-        .groupBy("category", "product_id")
+        .groupBy("product_id")
         .agg(_sum_or_zero("net_revenue").alias("net_revenue"))
+        .join(category, "product_id", "left")
     )
     return top_k_with_ties(per_product, ["category"], "net_revenue", k).select(
         "category", "product_id", "net_revenue", F.col("rank").cast("int").alias("rank")
@@ -292,9 +300,9 @@ def top_sellers_per_region(sales: DataFrame, regions: DataFrame, k: int = 5) ->
     """The ``k`` sellers with the highest net revenue in each sales region, ties kept."""
     per_seller = (
         sales.filter(F.col("seller_id").isNotNull())
-        .join(regions, "seller_id", "left")
-        .groupBy("region_name", "seller_id")
+        .groupBy("seller_id")
         .agg(_sum_or_zero("net_revenue").alias("net_revenue"), F.count(F.lit(1)).alias("items"))
+        .join(regions, "seller_id", "left")
     )
     return top_k_with_ties(per_seller, ["region_name"], "net_revenue", k).select(
         "region_name", "seller_id", "net_revenue", "items", F.col("rank").cast("int").alias("rank")
@@ -365,9 +373,9 @@ def order_level_summary(sales: DataFrame, logistics: DataFrame, occurrences: Dat
 def rfm_customer_scores(sales: DataFrame, as_of=None) -> DataFrame:
     """Recency, frequency and monetary value per customer, each scored 1 to 5 by quintile.
 
-    ``as_of`` defaults to the latest order date of the scored rows.  Scores
-    count customers strictly below (or, for recency, above) each value with a
-    distributed prefix sum, so no single task sees every customer.
+    ``as_of`` defaults to the latest order date of the scored rows.  A score is
+    1 plus the number of quintile thresholds that a value passes, and the four
+    thresholds of each measure are exact order statistics.
     """
     rows = sales.filter(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & (F.col("is_cancelled") == 0)
@@ -380,22 +388,24 @@ def rfm_customer_scores(sales: DataFrame, as_of=None) -> DataFrame:
         _sum_or_zero("net_revenue").alias("monetary"),
     )
     per = per.checkpoint()
-    n = F.lit(per.count())
-    scored = count_below(per, "frequency", "_f_below")
-    scored = count_below(scored, "monetary", "_m_below")
-    scored = count_below(scored, "recency_days", "_r_above", descending=True)
+    n = per.count()
+    ranks = [-(-n * fifth // 5) for fifth in range(1, 5)]  # rounded up
 
-    def score(c: str) -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / n)).cast("int")
+    def score(c: str, descending: bool = False) -> F.Column:
+        out = F.lit(1)
+        for bound in order_statistics(per, c, ranks, descending=descending):
+            passed = F.col(c) < F.lit(bound) if descending else F.col(c) > F.lit(bound)
+            out = out + F.when(passed, 1).otherwise(0)
+        return out.cast("int")
 
-    return scored.select(
+    return per.select(
         "customer_id",
         F.col("recency_days").cast("int").alias("recency_days"),
         "frequency",
         "monetary",
-        score("_r_above").alias("r_score"),
-        score("_f_below").alias("f_score"),
-        score("_m_below").alias("m_score"),
+        score("recency_days", descending=True).alias("r_score"),
+        score("frequency").alias("f_score"),
+        score("monetary").alias("m_score"),
     )
 
 
@@ -527,17 +537,24 @@ def list_prices(products: DataFrame) -> DataFrame:
 
 
 def price_deviation_vs_list(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Selling unit price against the catalogue list price, per product."""
+    """Selling unit price against the catalogue list price, per product.
+
+    Items are counted per product and price before they meet the catalogue.
+    """
     lp = list_prices(products).filter(F.col("list_price") > 0)
-    matched = sales.filter(F.col("unit_price").isNotNull()).join(
-        lp, sales["product_id"] == lp["product_code"]
+    priced = (
+        sales.filter(F.col("unit_price").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("product_id", "unit_price")
+        .agg(F.count(F.lit(1)).alias("_items"))
     )
+    matched = priced.join(lp, priced["product_id"] == lp["product_code"])
+    over = F.abs(F.col("unit_price") - F.col("list_price")) * 10 > F.col("list_price")
     dev = (F.col("unit_price").cast("double") - F.col("list_price").cast("double")) / F.col("list_price").cast("double")
     return matched.withColumn("_dev", dev).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.avg("_dev").alias("avg_deviation"),
+        F.sum("_items").alias("items"),
+        (F.sum(F.col("_dev") * F.col("_items")) / F.sum("_items")).alias("avg_deviation"),
         F.max(F.abs("_dev")).alias("max_abs_deviation"),
-        F.count(F.when(F.abs(F.col("unit_price") - F.col("list_price")) * 10 > F.col("list_price"), 1)).alias("items_over_10pct"),
+        F.sum(F.when(over, F.col("_items")).otherwise(0)).alias("items_over_10pct"),
     )
 
 

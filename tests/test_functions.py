@@ -153,3 +153,19 @@ def test_date_parts(spark):
 def test_trim_first_option(spark):
     assert one(spark, lambda c: S.state_to_name(c, trim_first=True), " sp ") == "SAO PAULO"
     assert one(spark, lambda c: S.region_to_code(c, trim_first=True), " sul ") == "S"
+
+
+def test_iso_timestamps_without_seconds_and_with_short_offsets(spark):
+    texts = {
+        "2025-03-01T10:15": "2025-03-01 10:15:00",
+        "2025-03-01T10:15+0200": "2025-03-01 08:15:00",
+        "2025-03-01T10:15:30+0200": "2025-03-01 08:15:30",
+        "2025-03-01 10:15:30+02": "2025-03-01 08:15:30",
+        "2025-03-01T10:15:30.5-03:00": "2025-03-01 13:15:30.5",
+        "2025-03-01T10:15Z": "2025-03-01 10:15:00",
+        "2025-03-01": None,
+        "2025-03-01T10": None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.v for r in df.select("t", S.parse_iso_timestamp("t").cast("string").alias("v")).collect()}
+    assert got == texts

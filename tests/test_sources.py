@@ -131,6 +131,20 @@ def test_read_csv_auto(spark, tmp_path):
     assert sorted(r.name for r in df.collect()) == ["x", "y", "z, w"]
 
 
+def test_read_csv_auto_matches_names_and_types_over_all_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id;name;hired\n1;x;2020-03-05\n;;\n")
+    (tmp_path / "b.csv").write_text("name,id,hired\ny,2,05/03/2020\n\n")
+    (tmp_path / "c.csv").write_text("name,id,rate\nz,3000000000,1.5\n")
+    df = read_csv_auto(spark, [str(tmp_path)])
+    assert dict(df.dtypes) == {"id": "bigint", "name": "string", "hired": "string", "rate": "double"}
+    assert {tuple(r) for r in df.select("id", "name", "hired", "rate").collect()} == {
+        (1, "x", "2020-03-05", None),
+        (None, None, None, None),
+        (2, "y", "05/03/2020", None),
+        (3000000000, "z", None, 1.5),
+    }
+
+
 def test_read_delimited_keeps_text(spark, tmp_path):
     from strata.sources.csv_files import read_delimited
 
