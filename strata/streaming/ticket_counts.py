@@ -5,11 +5,9 @@ step.  A row is late when its ``created_at`` lies more than the allowed
 delay before the greatest ``created_at`` of all earlier steps.  Late rows go
 to a side table; the others are counted per (hour, severity).
 
-:func:`classify_late` evaluates that rule for any set of steps given the
-maximum seen before them, so a micro-batch holding several steps, or a
-replay of the whole history, gives the same split.  The streaming job keeps
-the running maximum and the counts in tables tagged with the last applied
-batch id, so a batch replayed after a restart is skipped.
+The streaming job stores the greatest ``created_at`` of every step, so a step
+that is split over micro-batches is still judged by earlier steps alone, and
+the result does not depend on how files fall into micro-batches.
 """
 
 from __future__ import annotations
@@ -34,20 +32,29 @@ TICKET_FILE_SCHEMA = (
 )
 
 
-def classify_late(tickets: DataFrame, prior_max=None, delay: dt.timedelta = DELAY) -> DataFrame:
+def _clean(tickets: DataFrame) -> DataFrame:
+    return refined.fact_occurrences(tickets, carry=("file_time",)).filter(F.col("created_at").isNotNull())
+
+
+def step_maxima(tickets: DataFrame) -> DataFrame:
+    """The greatest ``created_at`` of each step, as ``(file_time, step_max)``."""
+    return _clean(tickets).groupBy("file_time").agg(F.max("created_at").alias("step_max"))
+
+
+def classify_late(tickets: DataFrame, known_steps: DataFrame | None = None, delay: dt.timedelta = DELAY) -> DataFrame:
     """Cleaned tickets with NULL ``created_at`` dropped and a ``late`` flag.
 
+    ``known_steps`` holds the step maxima of rows that came before ``tickets``.
     The running maximum is taken over one aggregated row per step.
     """
-    rows = refined.fact_occurrences(tickets, carry=("file_time",)).filter(F.col("created_at").isNotNull())
-    steps = rows.groupBy("file_time").agg(F.max("created_at").alias("_step_max"))
+    steps = step_maxima(tickets)
+    if known_steps is not None:
+        steps = steps.unionByName(known_steps).groupBy("file_time").agg(F.max("step_max").alias("step_max"))
     # one row per landing step: the running maximum is a short ordered series
     earlier = Window.orderBy("file_time").rowsBetween(Window.unboundedPreceding, -1)
-    marks = steps.select("file_time", F.max("_step_max").over(earlier).alias("_seen"))
-    if prior_max is not None:
-        marks = marks.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(prior_max).cast("timestamp")))
+    marks = steps.select("file_time", F.max("step_max").over(earlier).alias("_seen"))
     threshold = F.col("_seen") - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS")
-    return rows.join(marks, "file_time").withColumn(
+    return _clean(tickets).join(marks, "file_time").withColumn(
         "late", F.coalesce(F.col("created_at") < threshold, F.lit(False))
     ).drop("_seen")
 
@@ -74,59 +81,47 @@ def ticket_file_stream(spark: SparkSession, folder: str, files_per_batch: int =
 
 
 class TicketCounter:
-    """foreachBatch handler keeping the counts, the late rows and the running maximum.
+    """foreachBatch handler keeping the counts, the late rows and the step maxima.
 
-    Every micro-batch writes a new version of the counts under
-    ``_through=<batch id>`` (carrying the running maximum) and its late rows
-    under ``_batch=<batch id>``; nothing is overwritten in place.  The current
-    state is the highest version, so a batch replayed after a restart either
-    finds itself applied and is skipped, or rewrites only its own folders.
+    Every micro-batch writes its own counts, late rows and step maxima under
+    ``_batch=<batch id>`` and reads only those of earlier batches.  A batch
+    replayed after a stop therefore replaces whatever its first run left.
     """
 
     def __init__(self, lake: Lake, layer: str = "gold", delay: dt.timedelta = DELAY):
         self.spark = lake.spark
-        self.counts_root = lake.location(layer, "ticket_hourly_counts_versions")
+        self.counts_root = lake.location(layer, "ticket_hourly_counts")
         self.late_root = lake.location(layer, "ticket_late_rows")
+        self.steps_root = lake.location(layer, "ticket_steps")
         self.delay = delay
 
-    def _current(self):
+    def _stored(self, root: str, schema: str) -> DataFrame:
         try:
-            versions = self.spark.read.parquet(self.counts_root)
-        except AnalysisException:
-            return -1, None, None
-        through = versions.agg(F.max("_through")).first()[0]
-        current = versions.filter(F.col("_through") == through)
-        meta = current.agg(F.max("_max_created_at")).first()[0]
-        return through, meta, current.drop("_through", "_max_created_at")
+            return self.spark.read.schema(f"{schema}, _batch long").parquet(root)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], f"{schema}, _batch long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        through, prior_max, stored = self._current()
-        if batch_id <= through:
-            return
-        flagged = classify_late(batch, prior_max, self.delay).checkpoint()
-        flagged.filter(F.col("late")).drop("late").write.mode("overwrite").parquet(
-            f"{self.late_root}/_batch={batch_id}"
-        )
-        counts = hourly_counts(flagged.filter(~F.col("late")))
-        if stored is not None:
-            counts = stored.unionByName(counts).groupBy("window_start", "severity").agg(
-                F.sum("tickets").cast("bigint").alias("tickets")
-            )
-        batch_max = flagged.agg(F.max("created_at")).first()[0]
-        new_max = max([m for m in (prior_max, batch_max) if m is not None], default=None)
-        counts.withColumn("_max_created_at", F.lit(new_max).cast("timestamp")).write.mode(
-            "overwrite"
-        ).parquet(f"{self.counts_root}/_through={batch_id}")
+        known = self._stored(self.steps_root, "file_time timestamp, step_max timestamp")
+        known = known.filter(F.col("_batch") < batch_id).drop("_batch")
+        flagged = classify_late(batch, known, self.delay).checkpoint()
+
+        def write(df: DataFrame, root: str) -> None:
+            df.write.mode("overwrite").parquet(f"{root}/_batch={batch_id}")
+
+        write(flagged.filter(F.col("late")).drop("late"), self.late_root)
+        write(flagged.groupBy("file_time").agg(F.max("created_at").alias("step_max")), self.steps_root)
+        write(hourly_counts(flagged.filter(~F.col("late"))), self.counts_root)
 
     def counts(self) -> DataFrame:
         """The current hourly counts."""
-        through, _, current = self._current()
-        if current is None:
-            return self.spark.createDataFrame([], "window_start timestamp, severity string, tickets bigint")
-        return current
+        stored = self._stored(self.counts_root, "window_start timestamp, severity string, tickets long")
+        return stored.groupBy("window_start", "severity").agg(F.sum("tickets").alias("tickets"))
 
     def late_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.late_root)
+        return self.spark.read.parquet(self.late_root).drop("_batch")
 
 
 def start_ticket_counts(

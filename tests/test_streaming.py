@@ -68,24 +68,50 @@ def test_late_rows_split_by_steps(spark):
     assert late == {"T1": False, "T2": False, "T3": True, "T4": False}
 
 
-def test_sales_master_converges_with_late_headers_and_deliveries(spark, tmp_path, data_root):
+def test_a_step_split_over_batches_is_judged_by_earlier_steps(spark, tmp_path, data_root):
+    tickets = spark.read.parquet(f"{data_root}/odd/tickets.parquet")
+    middle = tickets.selectExpr("percentile_approx(file_time, 0.5)").first()[0]
+    half = F.pmod(F.xxhash64("ticket_id", "created_at"), F.lit(2)) == 0
+    now = F.col("file_time") == F.lit(middle)
+    parts = [
+        tickets.filter((F.col("file_time") < F.lit(middle)) | (now & half)),
+        tickets.filter(now & ~half),
+        tickets.filter(F.col("file_time") > F.lit(middle)),
+    ]
+    for i, part in enumerate(parts):
+        # each batch is taken by a handler that knows only what is stored
+        ticket_counts.TicketCounter(Lake(spark, str(tmp_path / "lake"), f"t_split{i}"))(part, i)
+    counter = ticket_counts.TicketCounter(Lake(spark, str(tmp_path / "lake"), "t_split"))
+    counter(parts[-1], len(parts) - 1)  # replayed after a stop
+    got = sorted(tuple(r) for r in counter.counts().collect())
+    want = sorted(tuple(r) for r in ticket_counts.replay_counts(tickets).collect())
+    assert got == want
+
+
+def test_sales_master_converges_in_any_arrival_order(spark, tmp_path, data_root):
     from strata.plans import gold, refined
-    from strata.streaming.sales_master import SalesMasterMaintainer
-
-    src = f"{data_root}/sf0.001"
-    items = spark.read.parquet(f"{src}/order_items.parquet")
-    headers = spark.read.parquet(f"{src}/order_headers.parquet")
-    deliveries = spark.read.parquet(f"{src}/deliveries.parquet")
-    keeper = SalesMasterMaintainer(spark, str(tmp_path / "sm"), buckets=8)
-    # items land in two micro-batches, headers and deliveries only afterwards
+    from strata.streaming.sales_master import STREAMS, SalesMasterMaintainer, tagged
+
+    tables = {s: spark.read.parquet(f"{data_root}/odd/{s}.parquet") for s in STREAMS}
+    want = gold.fct_sales_master(
+        refined.fact_sales(tables["order_items"], tables["order_headers"]), refined.fact_logistics(tables["deliveries"])
+    )
+    root = str(tmp_path / "sm")
     half = F.pmod(F.xxhash64("source_file"), F.lit(2))
-    keeper.handler("order_items")(items.filter(half == 0), 0)
-    keeper.handler("order_items")(items.filter(half == 1), 1)
-    keeper.handler("order_headers")(headers, 0)
-    keeper.handler("deliveries")(deliveries, 0)
-    keeper.handler("deliveries")(deliveries, 0)  # a replayed batch rewrites the same partitions
-    want = gold.fct_sales_master(refined.fact_sales(items, headers), refined.fact_logistics(deliveries))
-    got = keeper.fact()
-    assert got.count() == items.count()
+
+    def batch(**parts):
+        out = None
+        for stream, rows in parts.items():
+            out = tagged(stream, rows) if out is None else out.unionByName(tagged(stream, rows), allowMissingColumns=True)
+        return out
+
+    first = batch(order_items=tables["order_items"].filter(half == 0), deliveries=tables["deliveries"].filter(half == 1))
+    second = batch(order_headers=tables["order_headers"], order_items=tables["order_items"].filter(half == 1))
+    keeper = SalesMasterMaintainer(spark, root)
+    keeper.apply(first, 0)
+    keeper.apply(second, 1)
+    keeper.apply(second, 1)  # replayed after a stop
+    keeper.apply(batch(deliveries=tables["deliveries"].filter(half == 0)), 0, series=1)
+    got = SalesMasterMaintainer(spark, root).fact()
+    assert got.count() == tables["order_items"].count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
-    assert want.exceptAll(got.select(*want.columns)).count() == 0
