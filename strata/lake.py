@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import checkpoint_root
+from strata.session import storage_root
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +39,12 @@ class Lake:
     def for_sources(cls, spark: SparkSession, source_dir: str, prefix: str = "strata") -> "Lake":
         """The lake of one source folder.
 
-        It lives under ``spark.strata.lake.root`` when the session sets it (a
-        stable location, so reruns replace the same tables), else under the
-        application's shared checkpoint folder.
+        It lives under ``spark.strata.lake.root`` when the session sets it, else
+        under the folder that ``spark.checkpoint.dir`` names.  Both outlast the
+        session, so later ones find the same tables.
         """
         tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
-        base = spark.conf.get(LAKE_ROOT_CONF, None) or checkpoint_root(spark)
+        base = spark.conf.get(LAKE_ROOT_CONF, None) or storage_root(spark)
         return cls(spark, f"{base.rstrip('/')}/lake_{tag}", f"{prefix}_{tag}")
 
     def schema(self, layer: str) -> str:

@@ -35,3 +35,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
     return root.rstrip("/")
+
+
+def storage_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same for every session.
+
+    Spark itself adds a folder per application below it, which holds what no
+    later session needs (:func:`checkpoint_root`).
+    """
+    return checkpoint_root(spark).rsplit("/", 1)[0]
