@@ -3,7 +3,8 @@
     python -m strata <job> <source_dir> [--output PATH] [--show N]
 
 The job's result is written as Parquet to PATH when given, else its first N
-rows are shown.  ``python -m strata --list`` lists the jobs.
+rows are shown.  ``python -m strata --list`` lists the jobs.  ``publish_landing_files``
+also takes ``--prefix`` and ``--root``, the catalog prefix and the folder of its tables.
 """
 
 from __future__ import annotations
@@ -30,14 +31,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--prefix")
+    parser.add_argument("--root")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     table = available_jobs()
     if args.list or not args.job:
         print("\n".join(sorted(table)))
         return
+    options = {k: v for k, v in (("prefix", args.prefix), ("root", args.root)) if v}
+    if options.keys() - inspect.signature(table[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no --prefix or --root")
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
-    result = table[args.job](spark, args.source_dir)
+    result = table[args.job](spark, args.source_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -18,7 +18,7 @@ from strata.plans import approx, audits, basket, entities, gold, incremental, ml
 from strata.plans.model import SalesModel
 from strata.plans.refresh import CLUSTER_BY, LayeredRefresh
 from strata.session import ensure_utc
-from strata.sources import EXPORT_TABLES, Exports, detect_delimiters
+from strata.sources import EXPORT_TABLES, Exports, LandingFiles, detect_delimiters
 
 
 def _model(spark: SparkSession, source_dir: str) -> SalesModel:
@@ -32,6 +32,22 @@ def _store(spark: SparkSession, source_dir: str, df: DataFrame, layer: str, tabl
     return stored
 
 
+# --- landing files ---------------------------------------------------------
+
+def publish_landing_files(
+    spark: SparkSession, source_dir: str, prefix: str = "strata", root: str | None = None
+) -> DataFrame:
+    """Load a folder of CSV, workbook, JSON and text files through all layers and publish the view.
+
+    BI tools find the result as ``<prefix>_gold.vw_analytics_master``.  Tables
+    are stored below ``root``, by default where :meth:`Lake.for_sources` keeps them.
+    """
+    ensure_utc(spark)
+    lake = Lake(spark, root or Lake.for_sources(spark, source_dir).root, prefix)
+    LayeredRefresh(spark, lake, LandingFiles(spark, source_dir)).run()
+    return spark.table(lake.name("gold", "vw_analytics_master"))
+
+
 # --- sources ---------------------------------------------------------------
 
 def detect_csv_delimiters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sources: landing exports, delimited text, spreadsheets and JSON dumps."""
 
 from strata.sources.exports import EXPORT_TABLES, Exports, read_export
+from strata.sources.files import LandingFiles
 from strata.sources.landing import (
     REGION_COLUMNS,
     REGIONS_FILE,
@@ -15,6 +16,7 @@ from strata.sources.landing import (
 __all__ = [
     "EXPORT_TABLES",
     "Exports",
+    "LandingFiles",
     "REGION_COLUMNS",
     "REGIONS_FILE",
     "SELLER_COLUMNS",
