@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
-from strata.plans import approx, audits, basket, entities, gold, incremental, ml, quality, reports
+from strata.plans import approx, audits, basket, entities, followup, gold, incremental, ml, quality, reports
 from strata.plans.model import SalesModel
 from strata.plans.refresh import CLUSTER_BY, LayeredRefresh
 from strata.session import ensure_utc
@@ -463,3 +463,29 @@ def seller_region_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def carrier_cost_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.carrier_cost_by_month(_model(spark, source_dir).fact_logistics)
+
+
+# --- late files, versions and allocation --------------------------------------
+
+def freight_allocated_to_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = _model(spark, source_dir).exports
+    return followup.freight_allocated_to_items(e.order_items, e.deliveries)
+
+
+def sales_with_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return followup.sales_with_product_version(m.fact_sales, m.dim_products)
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = _model(spark, source_dir).exports
+    return followup.month_close_restatement(e.order_items, e.order_headers)
+
+
+def open_ticket_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return followup.open_ticket_backlog_daily(_model(spark, source_dir).exports.tickets)
+
+
+def landing_file_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = _model(spark, source_dir).exports
+    return followup.landing_file_impact(e.order_items, e.order_headers, e.deliveries)

@@ -181,3 +181,14 @@ def test_lake_root_setting(spark, tmp_path):
     finally:
         spark.conf.unset(LAKE_ROOT_CONF)
     assert not Lake.for_sources(spark, "/some/landing").root.startswith(str(tmp_path / "stable"))
+
+
+def test_csv_text_keeps_quoted_values_and_names_files(spark, tmp_path):
+    from strata.sources.files import read_csv_text, read_text_lines
+
+    (tmp_path / "a.csv").write_text('id;note\n007;"a;""b""\nc"\n" x ";""\n')
+    (tmp_path / "b.csv").write_text('note,id\n"é, f",8\n')
+    got = {(r.source_file, r.id, r.note) for r in read_csv_text(spark, str(tmp_path)).collect()}
+    assert got == {("a.csv", "007", 'a;"b"\nc'), ("a.csv", " x ", None), ("b.csv", "8", "é, f")}
+    lines = {(r.source_file, r.line_no, r.line) for r in read_text_lines(spark, str(tmp_path)).collect() if r.line}
+    assert ("landing/b.csv", 2, '"é, f",8') in lines and len(lines) == 6
