@@ -6,9 +6,10 @@ one of millions of words is cut in two: the network predicts the word's class,
 and the word's share of its class comes from counts over the whole corpus.
 Classes hold about equal parts of the running text.
 
-Training is spread over the corpus.  Every task fits the network to a fixed
-share of the places in all of its documents, then the tasks' parameters are
-averaged, and the next round starts from the average.
+Training is spread over the corpus.  Every task fits the network to the words
+of its documents, then the tasks' parameters are averaged, and the next round
+starts from the average and takes other words.  After the last round every
+word of every text has been a training example once.
 """
 
 from __future__ import annotations
@@ -29,19 +30,27 @@ CLASSES = 128
 INPUTS = 1 << 11
 WIDTH = 16
 WINDOW = 2
-#: One in so many places of every document is a training example.
-TRAIN_EVERY = 16
+#: Words of one training step lie so far apart, so that they come from many texts.
+STRIDE = 16
 ROUNDS = 2
 BATCH = 256
 RATE = 0.1
 
-_SIDES = [d for d in range(-WINDOW, WINDOW + 1) if d]
+_SIDES = np.array([[d] for d in range(-WINDOW, WINDOW + 1) if d])
 
 
 def _buckets(words: Words) -> np.ndarray:
     return (words.hashes >> np.uint64(48)).astype(np.int64)
 
 
+def _spaced_inputs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Input numbers of all words with "no word" between the texts, and where each word is among them."""
+    places = np.arange(len(words.hashes)) + WINDOW * (words.text_of_word() + 1)
+    inputs = np.full(len(places) + WINDOW * len(words.bounds), INPUTS, np.int16)
+    inputs[places] = _buckets(words) % INPUTS
+    return inputs, places
+
+
 @dataclass
 class WindowModel:
     """Word classes with their counts, and the network's parameters in one vector."""
@@ -56,52 +65,53 @@ class WindowModel:
         a, b, c, d = np.split(self.params, cuts)
         return a.reshape(-1, WIDTH), b.reshape(-1, WIDTH), c.reshape(WIDTH, -1), d
 
-    def contexts(self, words: Words, at: np.ndarray) -> np.ndarray:
-        """Input number of the words on each side of the places; past a text's end there is none."""
-        inputs = np.r_[_buckets(words) % INPUTS, np.full(WINDOW, INPUTS)]
-        text = np.searchsorted(words.bounds, at, "right") - 1
-        first, end = words.bounds[text], words.bounds[text + 1]
-        return np.stack([np.where((at + d >= first) & (at + d < end), inputs[at + d], INPUTS) for d in _SIDES])
-
     def hidden(self, sides: np.ndarray) -> np.ndarray:
+        """Hidden layer for the input numbers of the words on each side."""
         inputs, scale, _, _ = self.parts()
-        return np.tanh(sum(inputs[side] * s for side, s in zip(sides, scale)))
+        return np.tanh(sum(inputs.take(side, 0) * s for side, s in zip(sides, scale)))
 
     def log_probabilities(self, words: Words) -> np.ndarray:
         """Log-probability of every word given the words around it."""
         _, _, outputs, bias = self.parts()
         buckets = _buckets(words)
+        inputs, places = _spaced_inputs(words)
         out = np.empty(len(buckets))
-        for start in range(0, len(buckets), 8192):
-            at = np.arange(start, min(start + 8192, len(buckets)))
-            logits = self.hidden(self.contexts(words, at)) @ outputs + bias
-            target = self.word_class[buckets[at]]
+        for start in range(0, len(buckets), 1024):
+            at = slice(start, start + 1024)
+            logits = self.hidden(inputs[places[at] + _SIDES]) @ outputs + bias
             logits -= logits.max(1, keepdims=True)
-            out[at] = logits[np.arange(len(at)), target] - np.log(np.exp(logits).sum(1))
+            own = logits[np.arange(len(logits)), self.word_class[buckets[at]]]
+            out[at] = own - np.log(np.exp(logits, out=logits).sum(1))
         return out + self.log_share[buckets]
 
-    def train(self, words: Words) -> None:
-        """One pass of gradient steps over every ``TRAIN_EVERY``-th place of each text."""
-        place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], words.counts)
-        chosen = np.flatnonzero(place % TRAIN_EVERY == np.repeat(words.counts % TRAIN_EVERY, words.counts))
+    def train(self, words: Words, turn: int) -> None:
+        """Gradient steps over the words whose turn it is; over all ``ROUNDS`` turns that is every word once."""
         inputs, scale, outputs, bias = self.parts()
-        targets = self.word_class[_buckets(words)[chosen]]
-        all_sides = self.contexts(words, chosen)
-        for start in range(0, len(chosen), BATCH):
-            sides, target = all_sides[:, start : start + BATCH], targets[start : start + BATCH]
-            hidden = self.hidden(sides)
-            logits = hidden @ outputs + bias
-            error = np.exp(logits - logits.max(1, keepdims=True))
-            error /= error.sum(1, keepdims=True)
-            error[np.arange(len(target)), target] -= 1
-            back = (error @ outputs.T) * (1 - hidden**2)
-            step = np.float32(RATE / np.sqrt(len(target)))
-            outputs -= step * (hidden.T @ error)
-            bias -= step * error.sum(0)
-            for k, side in enumerate(sides):
-                change = step * back * scale[k]
-                scale[k] -= step * (back * inputs[side]).sum(0)
-                np.subtract.at(inputs, side, change)
+        flat, cells = inputs.reshape(-1), np.arange(inputs.size).reshape(inputs.shape)
+        targets = self.word_class[_buckets(words)]
+        around, places = _spaced_inputs(words)
+        ones = np.ones(max(BATCH, CLASSES), np.float32)
+        # judged by the place in the text, so that it holds in whatever order the texts come
+        own = np.flatnonzero((np.arange(len(targets)) - np.repeat(words.bounds[:-1], words.counts)) % ROUNDS == turn)
+        for first in range(STRIDE):
+            for start in range(first, len(own), STRIDE * BATCH):
+                at = own[start : start + STRIDE * BATCH : STRIDE]
+                sides, target = around[places[at] + _SIDES], targets[at]
+                near = inputs.take(sides, 0)
+                hidden = np.tanh(np.einsum("kbw,kw->bw", near, scale))
+                error = hidden @ outputs
+                error += bias
+                error -= error.max(1, keepdims=True)
+                np.exp(error, out=error)
+                error *= (1 / (error @ ones[:CLASSES]))[:, None]
+                error[np.arange(len(target)), target] -= 1
+                step = np.float32(RATE / np.sqrt(len(target)))
+                back = (error @ outputs.T) * (1 - hidden**2) * step
+                outputs -= step * (hidden.T @ error)
+                bias -= step * (ones[: len(target)] @ error)
+                change = back * scale[:, None]
+                scale -= np.einsum("kbw,bw->kw", near, back)
+                np.subtract.at(flat, cells.take(sides, 0).reshape(-1), change.reshape(-1))
 
 
 def _corpus_classes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -132,14 +142,14 @@ def fit_window_model(docs: DataFrame) -> WindowModel:
     size = (INPUTS + 1) * WIDTH, len(_SIDES) * WIDTH, WIDTH * CLASSES, CLASSES
     params = np.concatenate([rng.normal(0, 0.3, size[0]), np.ones(size[1]), rng.normal(0, 0.1, size[2]), np.zeros(size[3])])
     model = WindowModel(classes, log_share, params.astype(np.float32))
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
-        def train(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def train(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             own, seen = WindowModel(shared.value.word_class, shared.value.log_share, shared.value.params.copy()), 0
             for block in blocks(batches):
                 words = split_words(block["text"], lower=True)
-                own.train(words)
+                own.train(words, turn)
                 seen += len(words.hashes)
             if seen:
                 part = TaskContext.get().partitionId()

@@ -215,6 +215,16 @@ def test_pseudo_likelihood_prefers_known_order(spark):
     assert rows[40].mean_log_probability is None and rows[41].log_likelihood == 0
 
 
+def test_pseudo_likelihood_learns_from_short_texts(spark):
+    rnd = random.Random(7)
+    chain = [[f"w{(start + i) % 40}" for i in range(9)] for start in range(6000)]
+    mixed = [" ".join(rnd.sample(t, 9)) for t in chain[:200]]
+    known = [" ".join(t) for t in chain]
+    rows = score_documents(frame(spark, known[:200] + mixed), fit_window_model(frame(spark, known))).collect()
+    mean = lambda some: np.mean([r.mean_log_probability for r in some])
+    assert mean(r for r in rows if r.doc_id < 200) > mean(r for r in rows if r.doc_id >= 200) + 0.5
+
+
 def test_url_rules_and_classifier(spark):
     rules = [("allow", "net/"), ("block", "bad.net/x/")]
     urls = [
