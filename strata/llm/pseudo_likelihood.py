@@ -3,9 +3,12 @@
 A small network predicts every word from the words on both sides of it; the
 summed log-probabilities of all words are the document's score.  Predicting
 one of millions of words is cut in two: the network predicts the word's class,
-and the word's share of its class comes from counts over the whole corpus.
+and the word's share of its class comes from its own count in the whole corpus.
 Classes hold about equal parts of the running text.
 
+The counts are a table with a row for every distinct word.  Frequent words,
+whose number is bounded, are looked up in memory; the others are joined.
+
 Training is spread over the corpus.  Every task fits the network to the words
 of its documents, then the tasks' parameters are averaged, and the next round
 starts from the average and takes other words.  After the last round every
@@ -23,8 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import Words, blocks, split_words
+from strata.llm.words import Words, blocks, mix, split_words
+from strata.session import checkpoint_root
 
+#: Parts of the vocabulary that classes are made of.
 BUCKETS = 1 << 16
 CLASSES = 128
 INPUTS = 1 << 11
@@ -35,6 +40,10 @@ STRIDE = 16
 ROUNDS = 2
 BATCH = 256
 RATE = 0.1
+#: A word is frequent if it is at least one in so many running words; so there are no more than that.
+FREQUENT = 1 << 22
+#: Words that a task gathers before it counts them.
+SLICE = 1_500_000
 
 _SIDES = np.array([[d] for d in range(-WINDOW, WINDOW + 1) if d])
 
@@ -53,10 +62,9 @@ def _spaced_inputs(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class WindowModel:
-    """Word classes with their counts, and the network's parameters in one vector."""
+    """Word classes, and the network's parameters in one vector."""
 
     word_class: np.ndarray
-    log_share: np.ndarray
     params: np.ndarray
 
     def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +79,7 @@ class WindowModel:
         return np.tanh(sum(inputs.take(side, 0) * s for side, s in zip(sides, scale)))
 
     def log_probabilities(self, words: Words) -> np.ndarray:
-        """Log-probability of every word given the words around it."""
+        """Log-probability of every word's class given the words around it."""
         _, _, outputs, bias = self.parts()
         buckets = _buckets(words)
         inputs, places = _spaced_inputs(words)
@@ -82,7 +90,7 @@ class WindowModel:
             logits -= logits.max(1, keepdims=True)
             own = logits[np.arange(len(logits)), self.word_class[buckets[at]]]
             out[at] = own - np.log(np.exp(logits, out=logits).sum(1))
-        return out + self.log_share[buckets]
+        return out
 
     def train(self, words: Words, turn: int) -> None:
         """Gradient steps over the words whose turn it is; over all ``ROUNDS`` turns that is every word once."""
@@ -114,39 +122,67 @@ class WindowModel:
                 np.subtract.at(flat, cells.take(sides, 0).reshape(-1), change.reshape(-1))
 
 
-def _corpus_classes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each word bucket, and the log of the bucket's share of its class, over all texts."""
+@dataclass
+class CorpusModel:
+    """The network, the log of each class's size, and the counts of words: all in a table, frequent ones in memory."""
+
+    network: WindowModel
+    log_size: np.ndarray
+    frequent: np.ndarray
+    log_times: np.ndarray
+    counts: DataFrame
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``(word, times)``: the 64-bit hash of every distinct word and how often it occurs in all texts."""
+
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(found.view(np.int64)), pa.array(times)], ["word", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        held: list[np.ndarray] = []
         for block in blocks(batches):
-            total += np.bincount(_buckets(split_words(block["text"], lower=True)), minlength=BUCKETS)
-        found = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(found), pa.array(total[found])], ["bucket", "words"])
-
-    rows = docs.select("text").mapInArrow(count, "bucket long, words long").groupBy("bucket").agg(F.sum("words").alias("words"))
-    counts = np.ones(BUCKETS)  # so that unseen words have a chance
-    for row in rows.collect():  # at most one row per bucket
-        counts[row.bucket] += row.words
-    order = np.argsort(-counts, kind="stable")
-    share = np.cumsum(counts[order]) - counts[order] / 2
+            held.append(split_words(block["text"], lower=True).hashes)
+            if sum(map(len, held)) >= SLICE:
+                yield tally(held)
+                held = []
+        if held:
+            yield tally(held)
+
+    checkpoint_root(docs.sparkSession)
+    found = docs.select("text").mapInArrow(count, "word long, times long")
+    return found.groupBy("word").agg(F.sum("times").alias("times")).checkpoint()
+
+
+def _corpus_classes(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Class of each word bucket, the log of each class's size, and the number of running words."""
+    bucket = F.shiftrightunsigned("word", 48).alias("bucket")
+    rows = counts.groupBy(bucket).agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("words")).collect()
+    # every word counts once more than it occurs, and each bucket has a word that never does
+    sizes = np.ones(BUCKETS)
+    for row in rows:  # at most one row per bucket
+        sizes[row.bucket] += row.times + row.words
+    order = np.argsort(-sizes, kind="stable")
+    share = np.cumsum(sizes[order]) - sizes[order] / 2
     classes = np.empty(BUCKETS, np.int64)
-    classes[order] = (share / counts.sum() * CLASSES).astype(np.int64).clip(max=CLASSES - 1)
-    return classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes])
+    classes[order] = (share / sizes.sum() * CLASSES).astype(np.int64).clip(max=CLASSES - 1)
+    return classes, np.log(np.maximum(np.bincount(classes, sizes, CLASSES), 1)), sum(row.times for row in rows)
 
 
-def fit_window_model(docs: DataFrame) -> WindowModel:
+def fit_window_model(docs: DataFrame) -> CorpusModel:
     """Train on all ``docs (text)``; a corpus without words gives the untrained network."""
-    classes, log_share = _corpus_classes(docs)
+    counts = count_words(docs)
+    classes, log_size, total = _corpus_classes(counts)
     rng = np.random.default_rng(3)
     size = (INPUTS + 1) * WIDTH, len(_SIDES) * WIDTH, WIDTH * CLASSES, CLASSES
     params = np.concatenate([rng.normal(0, 0.3, size[0]), np.ones(size[1]), rng.normal(0, 0.1, size[2]), np.zeros(size[3])])
-    model = WindowModel(classes, log_share, params.astype(np.float32))
+    model = WindowModel(classes, params.astype(np.float32))
     for turn in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def train(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
-            own, seen = WindowModel(shared.value.word_class, shared.value.log_share, shared.value.params.copy()), 0
+            own, seen = WindowModel(shared.value.word_class, shared.value.params.copy()), 0
             for block in blocks(batches):
                 words = split_words(block["text"], lower=True)
                 own.train(words, turn)
@@ -166,23 +202,50 @@ def fit_window_model(docs: DataFrame) -> WindowModel:
         for groups in (1024, 32, 1):  # average in steps, so no task meets all others' parameters
             fitted = fitted.groupBy(F.pmod("part", F.lit(groups))).applyInArrow(average, schema)
         for row in fitted.collect():
-            model = WindowModel(classes, log_share, np.frombuffer(row.params, np.float32).copy())
-    return model
+            model = WindowModel(classes, np.frombuffer(row.params, np.float32).copy())
+    frequent = counts.filter(F.col("times") * FREQUENT >= total).toArrow()
+    words = frequent["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return CorpusModel(model, log_size, words[order], np.log1p(frequent["times"].to_numpy()[order]), counts)
 
 
-def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
     """``(doc_id, n_words, log_likelihood, mean_log_probability)`` of every whole text.
 
     Texts without words, null ones too, have a likelihood of 0 and a null
     mean.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.network, model.log_size, model.frequent, model.log_times))
+    names = ["row", "word", "n", "doc_id", "n_words", "part"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, log_size, frequent, log_times = shared.value
+        first = TaskContext.get().partitionId() << 40
         for block in blocks(batches):
             words = split_words(block["text"], lower=True)
-            sums = np.diff(np.r_[0.0, np.cumsum(shared.value.log_probabilities(words))][words.bounds])
-            yield pa.record_batch([block["doc_id"], pa.array(words.counts, pa.int64()), pa.array(sums)], ["doc_id", "n_words", "log_likelihood"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_probability", F.try_divide("log_likelihood", "n_words"))
+            logs = network.log_probabilities(words) - log_size[network.word_class[_buckets(words)]]
+            at = np.searchsorted(frequent, words.hashes)
+            known = np.r_[frequent, np.uint64(0)][at] == words.hashes
+            known &= at < len(frequent)
+            logs[known] += log_times[at[known]]
+            row = first + np.arange(block.num_rows)
+            first += block.num_rows
+            sums = np.diff(np.r_[0.0, np.cumsum(logs)][words.bounds])
+            # a text's own row asks for no word; its number, mixed, deals these rows out evenly
+            own = [pa.array(x) for x in (row, mix(row.view(np.uint64)).view(np.int64), np.zeros(len(row), np.int64))]
+            yield pa.record_batch([*own, block["doc_id"].cast(pa.int64()), pa.array(words.counts, pa.int64()), pa.array(sums)], names)
+            text, rare = words.text_of_word()[~known], words.hashes[~known]
+            order = np.lexsort((rare, text))
+            text, rare = text[order], rare[order]
+            cuts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (rare[1:] != rare[:-1])][: len(text)])
+            asked = [pa.array(x) for x in (row[text[cuts]], rare[cuts].view(np.int64), np.diff(np.r_[cuts, len(text)]))]
+            yield pa.record_batch([*asked, *[pa.nulls(len(cuts), t) for t in (pa.int64(), pa.int64(), pa.float64())]], names)
+
+    parts = docs.select("doc_id", "text").mapInArrow(score, "row long, word long, n long, doc_id long, n_words long, part double")
+    share = F.col("n") * F.log1p(F.coalesce("times", F.lit(0)))
+    scored = parts.join(model.counts, "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("n_words").alias("n_words"),
+        F.sum(F.coalesce("part", F.lit(0.0)) + share).alias("log_likelihood"),
+    )
+    return scored.drop("row").withColumn("mean_log_probability", F.try_divide("log_likelihood", "n_words"))

@@ -5,15 +5,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from strata.llm import decontaminate, language, quality, toxicity, url_filter
+from strata.llm import decontaminate, language, pseudo_likelihood, quality, toxicity, url_filter
 from strata.llm.bpe import encode_documents
 from strata.llm.cuckoo import CuckooFilter
 from strata.llm.line_dedup import LineIndex
 from strata.llm.near_dup import near_duplicates
 from strata.llm.pseudo_likelihood import fit_window_model, score_documents
 from strata.llm.substring_dedup import drop_repeated_passages
+from strata.llm.words import split_words
 
 WORD = "[^\x20\x09-\x0d]+"
 SCHEMA = "doc_id long, text string, kept string, n_lines string"  # the last two clash with result columns
@@ -225,6 +227,17 @@ def test_pseudo_likelihood_learns_from_short_texts(spark):
     assert mean(r for r in rows if r.doc_id < 200) > mean(r for r in rows if r.doc_id >= 200) + 0.5
 
 
+def test_pseudo_likelihood_counts_each_word_by_itself(spark, monkeypatch):
+    known = "common " * 3000
+    bucket = lambda w: int(split_words(pa.array([w])).hashes[0] >> np.uint64(48))
+    unseen = next(w for w in (f"x{i}" for i in range(10**7)) if bucket(w) == bucket("common"))
+    for frequent in (pseudo_likelihood.FREQUENT, 1):  # counts looked up in memory, and joined
+        monkeypatch.setattr(pseudo_likelihood, "FREQUENT", frequent)
+        model = fit_window_model(frame(spark, [known, "other words " * 9]))
+        rows = {r.doc_id: r.log_likelihood for r in score_documents(frame(spark, ["common", unseen]), model).collect()}
+        assert rows[0] - rows[1] == pytest.approx(np.log(3001))
+
+
 def test_url_rules_and_classifier(spark):
     rules = [("allow", "net/"), ("block", "bad.net/x/")]
     urls = [
