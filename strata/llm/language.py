@@ -135,17 +135,19 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     The sample takes whole texts of up to ``SAMPLE_DOCUMENTS`` documents per
     language, in an order drawn from their ids, until ``SAMPLE_BYTES`` are
-    reached.
+    reached.  Of a text longer than that, only its first ``SAMPLE_BYTES`` are
+    learned from, so a sample stays below twice that size.
     """
     known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     ranked = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
     chosen = top_k_with_ties(ranked, ["lang"], "draw", SAMPLE_DOCUMENTS)
-    texts = known.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+    start = F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES).alias("start")
+    texts = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("doc_id", "lang", start)
     samples: dict[str, list[np.ndarray]] = {}
     for row in sorted(texts.collect(), key=lambda r: (r.lang, r.doc_id)):
         own = samples.setdefault(row.lang, [])
         if sum(map(len, own)) < SAMPLE_BYTES:
-            own.append(symbols(pa.array([row.text + "\n"]))[0])
+            own.append(symbols(pa.array([row.start.decode(errors="ignore") + "\n"]))[0])
     return LanguageModel.from_samples({k: np.concatenate(v) for k, v in samples.items()})
 
 

@@ -189,6 +189,15 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred == "und" for r in odd] == [True, True, True, False]
 
 
+def test_language_sample_of_a_very_long_text_is_bounded(spark):
+    rnd = random.Random(5)
+    long = "é" + "".join(rnd.choices("abcdefgh ", k=8 * language.SAMPLE_BYTES))
+    learned = spark.createDataFrame([(1, long, "aa"), (2, "xyz zyx " * 20, "bb")], "doc_id long, text string, lang string")
+    model = language.fit_languages(learned)
+    assert len(model.table) < 4 * language.SAMPLE_BYTES  # at most two states a byte
+    assert [r.lang_pred for r in language.predict_languages(learned, model).orderBy("doc_id").collect()] == ["aa", "bb"]
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     text = np.array([1, 2, 1, 1, 2, 3, 1, 2, 1])
     moves = language.suffix_automaton(text)
