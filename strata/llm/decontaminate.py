@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import blocks, split_words
+from strata.llm.words import Words, blocks, runs_hash, split_words
 
 SEED_WORDS = 5
 #: Share of an item's words found in a document that makes it a leak.
@@ -34,6 +34,32 @@ _NO_WORD = np.ones(256, bool)
 _NO_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
+#: First and last character, in UTF-8, of scripts written without spaces: Thai to Tibetan,
+#: Burmese, Khmer, kana, ideographs, their compatibility forms, halfwidth kana, rarer ideographs.
+_UNSPACED = [("\u0e00", "\u0fff"), ("\u1000", "\u109f"), ("\u1780", "\u17ff"), ("\u3040", "\u30ff"),
+             ("\u3400", "\u9fff"), ("\uf900", "\ufaff"), ("\uff66", "\uff9f"), ("\U00020000", "\U0003ffff")]
+
+
+def item_words(column: pa.Array) -> Words:
+    """Runs of letters and digits; each character of a script without spaces is a word of its own."""
+    words = split_words(column, lower=True, separators=_NO_WORD)
+    lead = np.flatnonzero(words.data >= 0xE0)
+    size = 3 + (words.data[lead] >= 0xF0)
+    code = np.zeros(len(lead), np.int64)
+    for k in range(4):
+        code = code << 8 | np.where(k < size, words.data[np.minimum(lead + k, len(words.data) - 1)], 0)
+    number = lambda char: int.from_bytes(char.encode().ljust(4, b"\0"), "big")
+    alone = np.zeros(len(lead), bool)
+    for first, last in _UNSPACED:
+        alone |= (code >= number(first)) & (code <= number(last))
+    if not alone.any():
+        return words
+    cuts = np.union1d(lead[alone], lead[alone] + size[alone])
+    starts = np.union1d(words.starts, np.setdiff1d(cuts, words.ends, assume_unique=True))
+    ends = np.union1d(words.ends, np.setdiff1d(cuts, words.starts, assume_unique=True))
+    return Words(words.data, words.offsets, starts, ends, np.searchsorted(starts, words.offsets), words.hash_bytes(starts, ends))
+
+
 def tile(pairs: list[tuple[int, int]], seed: int) -> int:
     """Words of the item that greedy tiling marks.
 
@@ -62,22 +88,30 @@ def tile(pairs: list[tuple[int, int]], seed: int) -> int:
 
 
 class BenchmarkIndex:
-    """Seeds of a block of test items; items with fewer words than a seed have none."""
+    """Seeds of a block of test items; an item with fewer words than a seed is looked for as a whole."""
 
     def __init__(self, item_ids: list[int], texts: list[str]):
-        words = split_words(pa.array(texts, pa.string()), lower=True, separators=_NO_WORD)
+        words = item_words(pa.array(texts, pa.string()))
         at, hashes = words.windows(SEED_WORDS)
         order = np.argsort(hashes, kind="stable")
         self.hashes, at = hashes[order], at[order]
         self.item = np.searchsorted(words.bounds, at, "right") - 1
         self.place = at - words.bounds[self.item]
         self.sizes, self.ids = words.counts, np.array(item_ids, np.int64)
+        #: By number of words: sorted hashes of the short items, and the smallest id of each.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for n in range(1, SEED_WORDS):
+            own = np.flatnonzero(words.counts == n)
+            if len(own):
+                own = own[np.argsort(self.ids[own], kind="stable")]
+                whole, first = np.unique(runs_hash(words.hashes, words.bounds[own], words.bounds[own] + n), return_index=True)
+                self.short[n] = whole, self.ids[own[first]]
         self.listed = np.zeros(1 << 20, bool)
         self.listed[(self.hashes & np.uint64(0xFFFFF)).astype(np.int64)] = True
 
     def leaks(self, column: pa.Array) -> dict[int, tuple[float, int]]:
         """Best ``(coverage, item id)`` of every text that holds enough of an item."""
-        words = split_words(column, lower=True, separators=_NO_WORD)
+        words = item_words(column)
         at, hashes = words.windows(SEED_WORDS)
         near = self.listed[(hashes & np.uint64(0xFFFFF)).astype(np.int64)]
         at, hashes = at[near], hashes[near]
@@ -98,6 +132,15 @@ class BenchmarkIndex:
                 found = (coverage, -int(self.ids[item[a]]))
                 if coverage >= MIN_COVERAGE:
                     best[int(text[a])] = max(found, best.get(int(text[a]), found))
+        for n, (whole, ids) in self.short.items():
+            at, hashes = words.windows(n)
+            near = np.minimum(np.searchsorted(whole, hashes), len(whole) - 1)
+            hit = whole[near] == hashes
+            text, ids = np.searchsorted(words.bounds, at[hit], "right") - 1, ids[near[hit]]
+            order = np.lexsort((ids, text))
+            held, first = np.unique(text[order], return_index=True)
+            for k, i in zip(held.tolist(), ids[order][first].tolist()):
+                best[k] = max((1.0, -i), best.get(k, (0.0, 0)))
         return {k: (c, -i) for k, (c, i) in best.items()}
 
 
@@ -106,7 +149,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``item_id`` is the test item with the largest share of its words in the
     document, the smallest id among equals, and null for clean documents.
-    Words are runs of letters and digits with A-Z lower-cased.  Null and empty
+    Words are runs of letters and digits with A-Z lower-cased; in scripts
+    without spaces every character is one.  An item of fewer than
+    ``SEED_WORDS`` words counts only if all of it is found in one piece, so an
+    item of one common word marks every document with that word.  Null and empty
     texts are clean; benchmark rows with a null id or text are ignored, as are
     columns other than ``doc_id``, ``item_id`` and ``text``.
     """

@@ -145,6 +145,15 @@ def test_benchmark_items_are_found_in_any_order(spark):
     assert not any(r.contaminated for r in decontaminate.find_leaks(frame(spark, docs), bench.limit(0)).collect())
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    items = [(5, "Paris, France"), (6, "水は百度で沸騰し零度で凍る"), (7, "น้ำเดือดที่ร้อยองศา"), (4, "paris france"), (8, "blue")]
+    docs = ["In Paris France is near", "France Paris", "昔から水は百度で沸騰し零度で凍ると言う", "ว่าน้ำเดือดที่ร้อยองศานะ", "a Blue sky", "bluebell", None]
+    found = decontaminate.find_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: (r.item_id, r.coverage) for r in found.collect()} == {
+        0: (4, 1.0), 1: (None, 0.0), 2: (6, 1.0), 3: (7, 1.0), 4: (8, 1.0), 5: (None, 0.0), 6: (None, 0.0)
+    }
+
+
 def test_quality_counts_and_certified_cutoffs(spark):
     text = "a b c # a b c\nsame line\nsame line\n\n\n"
     row = quality.text_counts(frame(spark, [text, None])).orderBy("doc_id").collect()
