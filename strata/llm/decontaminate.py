@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import Words, blocks, runs_hash, split_words
+from strata.session import checkpoint_root
 
 SEED_WORDS = 5
 #: Share of an item's words found in a document that makes it a leak.
@@ -145,7 +146,7 @@ class BenchmarkIndex:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, contaminated, item_id, coverage)`` of every document.
+    """``(doc_id, contaminated, item_id, coverage)`` of every row of ``docs``.
 
     ``item_id`` is the test item with the largest share of its words in the
     document, the smallest id among equals, and null for clean documents.
@@ -158,6 +159,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     n_blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if n_blocks > 1:  # stored, so that a row has the same number for every block
+        checkpoint_root(docs.sparkSession)
+        texts = texts.checkpoint()
     found = []
     for block in range(n_blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block).collect()
@@ -167,12 +172,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for part in blocks(batches):
                 leaks = index.value.leaks(part["text"])
                 best = [leaks.get(i, (0.0, None)) for i in range(part.num_rows)]
-                columns = [part["doc_id"], pa.array([b[1] for b in best], pa.int64()), pa.array([b[0] for b in best], pa.float64())]
-                yield pa.record_batch(columns, ["doc_id", "item_id", "coverage"])
+                columns = [part["row"], part["doc_id"], pa.array([b[1] for b in best], pa.int64()), pa.array([b[0] for b in best], pa.float64())]
+                yield pa.record_batch(columns, ["row", "doc_id", "item_id", "coverage"])
 
-        found.append(docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, coverage double"))
+        found.append(texts.mapInArrow(search, "row long, doc_id long, item_id long, coverage double"))
     out = found[0]
     if n_blocks > 1:
         best = F.max(F.struct("coverage", -F.col("item_id"), "item_id")).alias("best")
-        out = reduce(DataFrame.union, found).groupBy("doc_id").agg(best).select("doc_id", "best.item_id", "best.coverage")
+        out = reduce(DataFrame.union, found).groupBy("row", "doc_id").agg(best).select("doc_id", "best.item_id", "best.coverage")
     return out.select("doc_id", F.col("item_id").isNotNull().alias("contaminated"), "item_id", "coverage")

@@ -154,6 +154,16 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
     }
 
 
+def test_leaks_are_the_same_however_many_blocks_the_benchmark_has(spark, monkeypatch):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(9)]
+    rows = [(None, items[2][1]), (None, "clean"), (3, items[4][1] + " " + items[7][1]), (3, "clean"), (3, "clean"), (5, None)]
+    docs, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    read = lambda: sorted(map(str, decontaminate.find_leaks(docs, bench).collect()))
+    whole = read()
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 200)
+    assert len(whole) == 6 and read() == whole
+
+
 def test_quality_counts_and_certified_cutoffs(spark):
     text = "a b c # a b c\nsame line\nsame line\n\n\n"
     row = quality.text_counts(frame(spark, [text, None])).orderBy("doc_id").collect()
