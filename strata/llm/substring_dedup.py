@@ -32,8 +32,10 @@ COVER = (0, 1, 3, 9)
 ANCHOR = MATCH - PERIOD + 1
 #: Hashes that a task gathers before it packs and sends them.
 SLICE = 1_500_000
-#: Parts that hashes are dealt over at least; more come with more shuffle partitions.
+#: Parts that hashes are dealt over at least; more come with more shuffle partitions and more text.
 MIN_BUCKETS = 32
+#: Bytes of text for each part at most, as a task holds all hashes of a part at once.
+BUCKET_BYTES = 32_000_000
 
 _ENTRIES = "bucket long, docs binary, counts binary, positions binary, hashes binary"
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
@@ -175,6 +177,13 @@ def _with_lists(docs: DataFrame, positions: DataFrame) -> DataFrame:
     return docs.join(lists, docs["doc"] == F.col("_doc"), "left").drop("_doc")
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """Parts to deal the hashes of all texts over, so that none outgrows a task."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_BUCKETS, partitions // 4, -(-size // BUCKET_BYTES))
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_words, n_removed, text)``: texts without the passages that occur earlier.
 
@@ -185,7 +194,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     null id keep all their words and do not count as earlier.  Other columns
     are ignored.
     """
-    buckets = max(MIN_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    buckets = bucket_count(docs)
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
     named = texts.filter("doc IS NOT NULL")
     later = _later_windows(texts, _shared_anchors(named, buckets), buckets)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from strata.llm import decontaminate, language, pseudo_likelihood, quality, toxicity, url_filter
+from strata.llm import decontaminate, language, pseudo_likelihood, quality, substring_dedup, toxicity, url_filter
 from strata.llm.bpe import encode_documents
 from strata.llm.cuckoo import CuckooFilter
 from strata.llm.line_dedup import LineIndex
@@ -117,6 +117,15 @@ def test_repeated_passages_match_a_scan_of_all_windows(spark, texts):
     assert drop_repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_repeated_passages_are_dealt_over_more_parts_as_texts_grow(spark, texts, monkeypatch):
+    docs = frame(spark, texts)
+    read = lambda: sorted((r.doc_id, r.n_removed, r.text) for r in drop_repeated_passages(docs).collect())
+    few = read()
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 500)
+    assert substring_dedup.bucket_count(docs) >= sum(len((t or "").encode()) for t in texts) / 500 > substring_dedup.MIN_BUCKETS
+    assert read() == few
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark, texts):
     from tokenizers import Tokenizer
 
