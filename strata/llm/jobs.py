@@ -14,6 +14,7 @@ from strata.llm.line_dedup import LineIndex
 from strata.llm.near_dup import near_duplicates
 from strata.llm.pseudo_likelihood import fit_window_model, score_documents
 from strata.llm.quality import judge_quality
+from strata.llm.search import rank_documents
 from strata.llm.substring_dedup import drop_repeated_passages
 from strata.llm.toxicity import fit_severity, score_severity
 from strata.llm.url_filter import fit_urls, judge_urls, labelled_urls
@@ -101,3 +102,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of each document's words given their neighbours, under a model of the corpus."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return score_documents(docs, fit_window_model(docs))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=20)
