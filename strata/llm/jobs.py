@@ -11,7 +11,9 @@ from strata.llm.bpe import encode_documents
 from strata.llm.decontaminate import find_leaks
 from strata.llm.language import fit_languages, predict_languages
 from strata.llm.line_dedup import LineIndex
+from strata.llm.main_text import extract_main_text, fit_extractor
 from strata.llm.near_dup import near_duplicates
+from strata.llm.page_layouts import labelled_pages
 from strata.llm.pseudo_likelihood import fit_window_model, score_documents
 from strata.llm.quality import judge_quality
 from strata.llm.search import rank_documents
@@ -107,3 +109,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
     return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=20)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without menus, adverts and whatever else surrounds it."""
+    articles = extract_main_text(_table(spark, folder, "pages"), fit_extractor(labelled_pages(spark)))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
