@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
-from strata.plans import approx, audits, basket, entities, followup, gold, incremental, ml, quality, reports
+from strata.plans import approx, audits, basket, entities, followup, gold, incremental, ml, quality, refined, reports
 from strata.plans.model import SalesModel
 from strata.plans.refresh import CLUSTER_BY, LayeredRefresh
 from strata.session import ensure_utc
@@ -101,6 +101,12 @@ def refined_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir, _model(spark, source_dir).fact_sales, "refined", "fact_sales")
 
 
+def current_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The one header of each order that all sales facts use."""
+    ensure_utc(spark)
+    return refined.current_headers(Exports(spark, source_dir).order_headers)
+
+
 def refined_fact_logistics(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir, _model(spark, source_dir).fact_logistics, "refined", "fact_logistics")
 

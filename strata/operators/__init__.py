@@ -1,6 +1,6 @@
 """Relational operators over whole DataFrames: deduplication, joins, sets."""
 
-from strata.operators.dedup import pick_one, row_count
+from strata.operators.dedup import nulls_last, pick_one, row_count
 from strata.operators.joins import (
     drop_orphans,
     find_orphans,
@@ -16,6 +16,7 @@ __all__ = [
     "join_header_items",
     "join_no_fanout",
     "lookup_join",
+    "nulls_last",
     "pick_one",
     "row_count",
     "union_all",

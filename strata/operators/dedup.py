@@ -36,6 +36,11 @@ def pick_one(
     )
 
 
+def nulls_last(*columns: str) -> list[F.Column]:
+    """Fields of a struct whose least value ranks NULL after every other value, in the order of ``columns``."""
+    return [f for c in columns for f in (F.isnull(c).alias(f"_no_{c}"), F.col(c))]
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """A one-row frame with the number of rows, for reconciliation."""
     return df.agg(F.count(F.lit(1)).alias("rows"))

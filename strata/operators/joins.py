@@ -19,14 +19,17 @@ def join_header_items(
     headers: DataFrame,
     key: str = "order_id",
     prefer: Sequence[str] = ("file_time", "source_file"),
+    unique: bool = False,
 ) -> DataFrame:
     """Attach one header per key to each item; items without a header survive.
 
-    Headers are cut to one row per key first (the latest by ``prefer``), so the
-    join cannot multiply item rows.  The key is compared as given: callers
+    Headers are cut to one row per key first (the latest by ``prefer``), unless they
+    are ``unique`` already, so the join cannot multiply item rows.  The key is compared as given: callers
     that want normalised matching normalise both sides first.
     """
-    one = pick_one(headers, [key], order_by=[c for c in prefer if c in headers.columns], latest=True)
+    one = headers
+    if not unique:
+        one = pick_one(headers, [key], order_by=[c for c in prefer if c in headers.columns], latest=True)
     return items.join(one, on=key, how="left")
 
 

@@ -84,7 +84,33 @@ def dim_regions(regions: DataFrame) -> DataFrame:
     return pick_one(cleaned, ["regional_code", "state"])
 
 
-HEADER_COLUMNS = ("order_id", "order_date", "customer_code", "seller_id", "source_file", "file_time")
+def _least_first(c: str) -> F.Column:
+    """Text whose greatest value stands for the least of ``c`` by code point, NULL staying last."""
+    return F.concat(F.translate(F.hex(c), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+
+
+def current_headers(headers: DataFrame, normalize_keys: bool = False) -> DataFrame:
+    """The header in force of every raw order id text, cleaned, with the file it came in.
+
+    The latest file wins, by ``file_time`` and then by name.  Among rows of one file
+    the least cleaned order date wins, then the least customer and the least seller,
+    NULL last, so how tied rows are spelt changes nothing.  ``normalize_keys=True``
+    trims and upper-cases the order id first, so ``' o1'`` and ``'O1'`` are one order.
+    """
+    cleaned = headers.select(
+        normalize("order_id").alias("order_id") if normalize_keys else "order_id",
+        parse_date_multi("order_date", ORDER_DATE_LAYOUTS).alias("order_date"),
+        normalize("customer_code").alias("customer_id"),
+        normalize("seller_id").alias("seller_id"),
+        "source_file",
+        "file_time",
+    )
+    values = ("order_date", "customer_id", "seller_id")
+    ties = [(-F.unix_date("order_date")).alias("_date"), *[_least_first(c).alias(f"_{c}") for c in values[1:]]]
+    best = F.max(F.struct("file_time", "source_file", *ties, *values)).alias("_best")
+    return cleaned.groupBy("order_id").agg(best).select(
+        "order_id", *[F.col("_best").getField(c).alias(c) for c in (*values, "source_file", "file_time")]
+    )
 
 
 def fact_sales(
@@ -92,25 +118,22 @@ def fact_sales(
 ) -> DataFrame:
     """One row per item row, with its order header attached and every field typed.
 
-    Headers are cut to one per raw order id (the latest file wins) and joined
-    on the raw text, so a padded or re-cased id finds no header.  ``carry``
-    names raw item columns to keep (lineage such as ``source_file``);
-    ``has_header`` may be carried to flag items that found a header.
-    ``normalize_keys=True`` trims and upper-cases the order id on both sides
-    first, so ``' o1'`` finds the header of ``'O1'``.
+    Items meet the header in force (:func:`current_headers`) on the raw order id
+    text, so a padded or re-cased id finds no header.  ``carry`` names raw item
+    columns to keep (lineage such as ``source_file``); ``has_header`` may be
+    carried to flag items that found a header.  ``normalize_keys=True`` trims and
+    upper-cases the order id on both sides first, so ``' o1'`` finds the header of
+    ``'O1'``.
     """
-    h = headers.select(*HEADER_COLUMNS).withColumnsRenamed(
-        {"source_file": "_h_file", "file_time": "_h_time"}
-    ).withColumn("has_header", F.lit(True))
     if normalize_keys:
-        h = h.withColumn("order_id", normalize("order_id"))
         items = items.withColumn("order_id", normalize("order_id"))
-    joined = join_header_items(items, h, "order_id", prefer=("_h_time", "_h_file"))
+    current = current_headers(headers, normalize_keys).drop("source_file", "file_time")
+    joined = join_header_items(items, current.withColumn("has_header", F.lit(True)), "order_id", unique=True)
     return joined.select(
         normalize("order_id").alias("order_id"),
-        parse_date_multi("order_date", ORDER_DATE_LAYOUTS).alias("order_date"),
-        normalize("customer_code").alias("customer_id"),
-        normalize("seller_id").alias("seller_id"),
+        "order_date",
+        "customer_id",
+        "seller_id",
         normalize("product_code").alias("product_id"),
         parse_int("quantity").alias("quantity"),
         parse_comma_decimal("unit_price").alias("unit_price"),
@@ -280,21 +303,25 @@ r_dim_regions AS (
                regional_name NULLS FIRST, regional_manager NULLS FIRST) AS rn
         FROM r_regions_clean WHERE regional_code <> 'XX') WHERE rn = 1
 ),
+r_headers_clean AS (
+    SELECT order_id, source_file, file_time,
+           coalesce(
+               CASE WHEN regexp_full_match(order_date, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN CAST(try_strptime(order_date, '%Y/%m/%d') AS DATE) END,
+               CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END,
+               CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE) END
+           ) AS order_date,
+           upper(trim(customer_code, ' ')) AS customer_id,
+           upper(trim(seller_id, ' ')) AS seller_id
+    FROM order_headers
+),
 r_headers_one AS (
-    SELECT order_id, order_date, customer_code, seller_id FROM (
+    SELECT order_id, order_date, customer_id, seller_id, source_file, timezone('UTC', file_time) AS file_time FROM (
         SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY file_time DESC NULLS LAST, source_file DESC NULLS LAST,
-               order_date DESC NULLS LAST, customer_code DESC NULLS LAST, seller_id DESC NULLS LAST) AS rn
-        FROM order_headers) WHERE rn = 1
+               order_date ASC NULLS LAST, customer_id ASC NULLS LAST, seller_id ASC NULLS LAST) AS rn
+        FROM r_headers_clean) WHERE rn = 1
 ),
 r_fact_sales AS (
-    SELECT upper(trim(i.order_id, ' ')) AS order_id,
-           coalesce(
-               CASE WHEN regexp_full_match(h.order_date, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN CAST(try_strptime(h.order_date, '%Y/%m/%d') AS DATE) END,
-               CASE WHEN regexp_full_match(h.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(h.order_date, '%Y-%m-%d') AS DATE) END,
-               CASE WHEN regexp_full_match(h.order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(h.order_date, '%d/%m/%Y') AS DATE) END
-           ) AS order_date,
-           upper(trim(h.customer_code, ' ')) AS customer_id,
-           upper(trim(h.seller_id, ' ')) AS seller_id,
+    SELECT upper(trim(i.order_id, ' ')) AS order_id, h.order_date, h.customer_id, h.seller_id,
            upper(trim(i.product_code, ' ')) AS product_id,
            CASE WHEN regexp_full_match(trim(i.quantity, ' '), '[+-]?[0-9]+') THEN try_cast(trim(i.quantity, ' ') AS INTEGER) END AS quantity,
            CASE WHEN regexp_full_match(trim(replace(i.unit_price, ',', '.'), ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
@@ -365,6 +392,7 @@ DIM_PRODUCTS_SQL = "WITH " + REFINED_CTES + " SELECT * FROM r_dim_products"
 DIM_CLIENTS_SQL = "WITH " + REFINED_CTES + " SELECT * FROM r_dim_clients"
 DIM_REGIONS_SQL = "WITH " + REFINED_CTES + " SELECT * FROM r_dim_regions"
 FACT_SALES_SQL = "WITH " + REFINED_CTES + " SELECT * FROM r_fact_sales"
+CURRENT_HEADERS_SQL = "WITH " + REFINED_CTES + " SELECT * FROM r_headers_one"
 FACT_LOGISTICS_SQL = "WITH " + REFINED_CTES + " SELECT * FROM r_fact_logistics"
 FACT_OCCURRENCES_SQL = "WITH " + REFINED_CTES + " SELECT * FROM r_fact_occurrences"
 DIM_SELLERS_SQL = "WITH " + REFINED_CTES + " SELECT * FROM r_dim_sellers"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import label_missing
-from strata.operators import pick_one
+from strata.operators import nulls_last, pick_one
 from strata.operators.ranking import order_statistics, top_k_with_ties
 from strata.plans.gold import GOLD_CTES
 
@@ -57,7 +57,7 @@ def seller_regions(sellers: DataFrame, locations: DataFrame) -> DataFrame:
     lowest state, then region name, for that seller's region code.
     """
     s = sellers.groupBy("seller_id").agg(
-        F.min(F.struct("seller_name", "canal_id", "canal_name", "seller_status", "regional_code", "hire_date")).alias("v")
+        F.min(F.struct(*nulls_last("seller_name", "canal_id", "canal_name", "seller_status", "regional_code", "hire_date"))).alias("v")
     )
     g = locations.groupBy("regional_code").agg(
         F.min(F.struct("uf", "regional_name", "seller_id", "seller_name", "canal_id", "regional_manager")).alias("w")

@@ -29,6 +29,7 @@ CASES = {
     "dim_clients": (lambda m: m.dim_clients, refined.DIM_CLIENTS_SQL),
     "dim_regions": (lambda m: m.dim_regions, refined.DIM_REGIONS_SQL),
     "dim_sellers": (lambda m: m.dim_sellers, refined.DIM_SELLERS_SQL),
+    "current_headers": (lambda m: refined.current_headers(m.exports.order_headers), refined.CURRENT_HEADERS_SQL),
     "fact_sales": (lambda m: m.fact_sales, refined.FACT_SALES_SQL),
     "fact_logistics": (lambda m: m.fact_logistics, refined.FACT_LOGISTICS_SQL),
     "fact_occurrences": (lambda m: m.fact_occurrences, refined.FACT_OCCURRENCES_SQL),

@@ -1,5 +1,6 @@
 """Relational operators and skew-safe ranking against brute force on rows built here."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from strata.operators import drop_orphans, find_orphans, join_header_items, join_no_fanout, pick_one, union_all
 from strata.operators.components import connected_components
 from strata.operators.ranking import count_below, next_within_key, top_k_with_ties
+from strata.plans import refined
 
 
 def test_pick_one_is_order_free_and_keeps_null_key(spark):
@@ -117,7 +119,7 @@ def test_next_within_key_with_a_hot_key(spark):
 def test_fact_sales_key_options_and_star_join_grain(spark):
     import datetime as dt
 
-    from strata.plans import gold, refined
+    from strata.plans import gold
 
     items = spark.createDataFrame(
         [(" o1", 1, "p1", "1", "1.00", "1.00", "Faturado", "f", dt.datetime(2025, 1, 1))],
@@ -168,3 +170,36 @@ def test_pairs_with_a_huge_basket_match_brute_force(spark):
         for a, b in combinations(sorted(items), 2):
             counts[(a, b)] = counts.get((a, b), 0) + 1
     assert got == {k: v for k, v in counts.items() if v >= 3}
+
+
+def test_tied_headers_follow_one_rule(spark):
+    """The latest file wins, then the least cleaned date, customer and seller, NULL last."""
+    at = lambda day: dt.datetime(2024, 5, day)
+    rows = [  # made-up headers of one file and of later ones
+        ("O1", "2024/05/03", "C2", "V1", "a", at(1)),
+        ("O1", "02/05/2024", "C9", " v2", "a", at(1)),
+        ("O1", "2024-05-02", "c3 ", "V9", "a", at(1)),
+        ("O1", "n/a", "C1", "V0", "a", at(1)),
+        ("O2", "2024-05-02", None, "V1", "a", at(1)),
+        ("O2", "2024-05-02", "C7", None, "a", at(1)),
+        ("O3", "2024-05-01", "C1", "V1", "b", at(1)),
+        ("O3", "2024-05-09", "C8", "V8", "c", at(1)),
+        ("O4", "2024-05-01", "C1", "V1", "z", at(1)),
+        ("O4", None, None, None, "a", at(2)),
+        (" o1", "2024-05-09", "C5", "V5", "a", at(1)),
+        ("O5", "2024-05-01", "AB", "V1", "a", at(1)),
+        ("O5", "2024-05-01", "A", "V1", "a", at(1)),
+        ("O5", "2024-05-01", "Á", "V1", "a", at(1)),
+    ]
+    schema = "order_id string, order_date string, customer_code string, seller_id string, source_file string, file_time timestamp"
+    for order in (rows, rows[::-1] + rows):
+        headers = spark.createDataFrame(order, schema)
+        found = {r.order_id: (str(r.order_date), r.customer_id, r.seller_id) for r in refined.current_headers(headers).collect()}
+        assert found == {
+            "O1": ("2024-05-02", "C3", "V9"),
+            "O2": ("2024-05-02", "C7", None),
+            "O3": ("2024-05-09", "C8", "V8"),
+            "O4": ("None", None, None),
+            " o1": ("2024-05-09", "C5", "V5"),
+            "O5": ("2024-05-01", "A", "V1"),
+        }
