@@ -9,12 +9,15 @@ refreshed lake instead.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
 from strata.plans import approx, audits, basket, entities, followup, gold, incremental, ml, quality, refined, reports
+from strata.plans.by_load import IncrementalRefresh
+from strata.plans.gates import GatedRefresh
 from strata.plans.model import SalesModel
 from strata.plans.refresh import CLUSTER_BY, LayeredRefresh
 from strata.session import ensure_utc
@@ -79,6 +82,24 @@ def full_refresh_to_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return LayeredRefresh(spark, lake, Exports(spark, source_dir)).run()
 
 
+def incremental_refresh_to_view(
+    spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2026, 12, 1)
+) -> DataFrame:
+    """Load the files that landed before ``cutoff``, then the later ones, and report the orders these changed."""
+    ensure_utc(spark)
+    full = Lake.for_sources(spark, source_dir)
+    lake = Lake(spark, f"{full.root}_by_load", f"{full.prefix}_by_load")
+    refresh = IncrementalRefresh(spark, lake, Exports(spark, source_dir))
+    before = refresh.load(until=cutoff)
+    return refresh.order_changes(before, refresh.load())
+
+
+def layer_contract_gates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all layers through the gates of the sales contract and return the result of every rule."""
+    ensure_utc(spark)
+    return GatedRefresh(spark, Lake.for_sources(spark, source_dir), Exports(spark, source_dir)).run()
+
+
 # --- refined ---------------------------------------------------------------
 
 def refined_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import storage_root
 
@@ -23,6 +24,11 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "refined", "gold")
 LAKE_ROOT_CONF = "spark.strata.lake.root"
+#: Where the texts of published views are kept, as tables beside the layers.
+VIEWS = "views"
+#: Partition columns of tables that are updated in parts: the load that brought a row, and a range of orders.
+PART_COLUMNS = ("_load", "_part")
+PARTS_SUFFIX = "-parts"
 VERSION = re.compile("v[0-9]{8}-")
 VERSION_START = "v00000000-"
 
@@ -56,14 +62,23 @@ class Lake:
     def location(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _versions(self, layer: str, table: str) -> list[str]:
-        """Names of the committed versions of a table, oldest first."""
+    def _folders(self, path: str, marker: str = "") -> list[str]:
+        """Names of the folders below ``path`` that hold ``marker``, in order."""
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path
-        folder = path(self.location(layer, table))
+        to_path = context._jvm.org.apache.hadoop.fs.Path
+        folder = to_path(path)
         files = folder.getFileSystem(context._jsc.hadoopConfiguration())
         names = [x.getPath().getName() for x in files.listStatus(folder)] if files.exists(folder) else []
-        return sorted(n for n in names if VERSION.match(n) and files.exists(path(folder, f"{n}/_SUCCESS")))
+        return sorted(n for n in names if files.exists(to_path(folder, f"{n}/{marker}")))
+
+    def _versions(self, layer: str, table: str) -> list[str]:
+        """Names of the committed versions of a table, oldest first."""
+        folder = self.location(layer, table)
+        parted = [n for n in self._folders(folder) if n.endswith(PARTS_SUFFIX)]  # each part is committed by itself
+        return sorted({n for n in self._folders(folder, "_SUCCESS") if VERSION.match(n)}.union(parted))
+
+    def _next_version(self, layer: str, table: str) -> str:
+        return f"v{int(([VERSION_START] + self._versions(layer, table))[-1][1:9]) + 1:08d}"
 
     def current(self, layer: str, table: str) -> str:
         """Folder of the newest committed version of a table."""
@@ -81,11 +96,15 @@ class Lake:
 
     def _register(self, layer: str, table: str) -> None:
         self.create_layers(layer)
-        name = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} USING parquet LOCATION '{self.current(layer, table)}'"
-        )
+        name, folder = self.name(layer, table), self.current(layer, table)
+        known = self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType
+        if known:
+            self.spark.sql(f"DROP {'VIEW' if known == 'VIEW' else 'TABLE'} {name}")
+        if folder.endswith(PARTS_SUFFIX):  # a view always sees the parts that are there
+            columns = ", ".join(f"`{c}`" for c in self.table_at(folder).columns)
+            self.spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM parquet.`{folder}`")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
 
     def replace(
         self, df: DataFrame, layer: str, table: str, cluster_by: tuple[str, ...] = ()
@@ -100,8 +119,7 @@ class Lake:
         """
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)
-        number = int(([VERSION_START] + self._versions(layer, table))[-1][1:9]) + 1
-        df.write.parquet(f"{self.location(layer, table)}/v{number:08d}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(f"{self.location(layer, table)}/{self._next_version(layer, table)}-{uuid.uuid4().hex[:8]}")
         self._register(layer, table)
         rows = self.table(layer, table).count()
         log.info("wrote %s.%s: %d rows", layer, table, rows)
@@ -122,18 +140,51 @@ class Lake:
         self._register(layer, table)
         return self.table(layer, table)
 
+    def replace_parts(self, df: DataFrame, layer: str, table: str, *by: str) -> None:
+        """Replace the parts of a table that ``df`` has rows for, and leave all others as they are.
+
+        ``by`` names the :data:`PART_COLUMNS` that part the table, always the same ones.  A
+        stop may leave some parts old, new or missing, so callers repeat the same write.
+        """
+        versions = self._versions(layer, table)
+        if not (versions and versions[-1].endswith(PARTS_SUFFIX)):
+            if df.isEmpty():  # keeps the schema until rows come
+                if not versions:
+                    self.replace(df.drop(*PART_COLUMNS), layer, table)
+                return
+            folder = f"{self.location(layer, table)}/{self._next_version(layer, table)}{PARTS_SUFFIX}"
+        else:
+            folder = self.current(layer, table)
+        rows = df.hint("rebalance", *[F.col(c) for c in by])
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(folder)
+        self._register(layer, table)
+
+    def parts(self, layer: str, table: str) -> DataFrame:
+        """A table with the columns that part it; filters on them skip whole parts."""
+        df = self.spark.read.parquet(self.current(layer, table))
+        return df.withColumns({c: F.lit(None).cast("int") for c in PART_COLUMNS if c not in df.columns})
+
+    def table_at(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(folder).drop(*PART_COLUMNS)
+
     def table(self, layer: str, table: str) -> DataFrame:
         if not self.exists(layer, table):  # a view
             return self.spark.table(self.name(layer, table))
         if not self.spark.catalog.tableExists(self.name(layer, table)):
             self._register(layer, table)
-        return self.spark.read.parquet(self.current(layer, table))
+        return self.table_at(self.current(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
         return bool(self._versions(layer, table))
 
     def publish_view(self, layer: str, view: str, sql_template: str, **tables: str) -> DataFrame:
-        """Create or replace a stored view whose SQL names tables of this lake."""
+        """Create or replace a view whose SQL names tables of this lake, and store its text beside them."""
+        text = self.spark.createDataFrame([(sql_template, tables)], "template string, tables map<string,string>")
+        folder = f"{self.location(VIEWS, f'{layer}.{view}')}/{self._next_version(VIEWS, f'{layer}.{view}')}"
+        text.coalesce(1).write.parquet(f"{folder}-{uuid.uuid4().hex[:8]}")
+        return self._create_view(layer, view, sql_template, tables)
+
+    def _create_view(self, layer: str, view: str, sql_template: str, tables: dict[str, str]) -> DataFrame:
         self.create_layers(layer)
         names = {k: self.name(*v.split(".", 1)) for k, v in tables.items()}
         self.spark.sql(
@@ -142,5 +193,24 @@ class Lake:
         )
         return self.spark.table(self.name(layer, view))
 
+    def register(self) -> list[str]:
+        """Make every stored table and published view usable by name in this session; return the names.
+
+        Catalogs that live only as long as their session know nothing of earlier ones.
+        """
+        names = []
+        for layer in LAYERS:
+            for table in self._folders(f"{self.root}/{layer}"):
+                if self.exists(layer, table):
+                    self._register(layer, table)
+                    names.append(self.name(layer, table))
+        for entry in self._folders(f"{self.root}/{VIEWS}"):
+            if self.exists(VIEWS, entry):
+                layer, view = entry.split(".", 1)
+                text = self.spark.read.parquet(self.current(VIEWS, entry)).first()
+                self._create_view(layer, view, text.template, text.tables)
+                names.append(self.name(layer, view))
+        return names
+
     def tables(self, layer: str) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.schema(layer)))
