@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
-from strata.plans import approx, audits, basket, entities, followup, gold, incremental, ml, quality, refined, reports
+from strata.plans import approx, audits, basket, cube, entities, followup, gold, incremental, ml, quality, refined, reports
 from strata.plans.by_load import IncrementalRefresh
 from strata.plans.gates import GatedRefresh
 from strata.plans.model import SalesModel
@@ -516,3 +516,8 @@ def open_ticket_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame
 def landing_file_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     e = _model(spark, source_dir).exports
     return followup.landing_file_impact(e.order_items, e.order_headers, e.deliveries)
+
+
+def sales_cube_with_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales at every combination of calendar, product, region and channel level."""
+    return cube.sales_cube(_model(spark, source_dir).analytics)
