@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
-from strata.plans import approx, audits, basket, cube, entities, followup, gold, incremental, ml, quality, refined, reports
+from strata.plans import approx, audits, basket, cube, entities, followup, gold, incremental, layout, ml, quality, refined, reports
 from strata.plans.by_load import IncrementalRefresh
 from strata.plans.gates import GatedRefresh
 from strata.plans.model import SalesModel
@@ -521,3 +521,11 @@ def landing_file_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_cube_with_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales at every combination of calendar, product, region and channel level."""
     return cube.sales_cube(_model(spark, source_dir).analytics)
+
+
+def sales_fact_clustered_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the gold sales fact clustered by date, seller and product; report the files that filters still read."""
+    fact = gold_fct_sales_master(spark, source_dir)
+    rows = fact.count()
+    stored = Lake.for_sources(spark, source_dir).replace(layout.clustered(fact, layout.SALES_FILTERS, rows), "gold", "fct_sales_master")[0]
+    return layout.files_per_filter(stored, layout.SALES_FILTERS, rows)
