@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
-from strata.plans import approx, audits, basket, cube, entities, followup, gold, incremental, layout, ml, quality, refined, reports
+from strata.plans import approx, audits, basket, cube, entities, followup, gold, incremental, layout, ml, quality, recommend, refined, reports
 from strata.plans.by_load import IncrementalRefresh
 from strata.plans.gates import GatedRefresh
 from strata.plans.model import SalesModel
@@ -529,3 +529,8 @@ def sales_fact_clustered_layout(spark: SparkSession, source_dir: str) -> DataFra
     rows = fact.count()
     stored = Lake.for_sources(spark, source_dir).replace(layout.clustered(fact, layout.SALES_FILTERS, rows), "gold", "fct_sales_master")[0]
     return layout.files_per_filter(stored, layout.SALES_FILTERS, rows)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet."""
+    return recommend.recommend(recommend.purchases(_model(spark, source_dir).fct_sales_master))
