@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
 from strata.plans import approx, audits, basket, cube, entities, followup, gold, incremental, layout, ml, quality, recommend, refined, reports
-from strata.plans.by_load import IncrementalRefresh
+from strata.plans.by_load import IncrementalRefresh, landed_on_weekday
 from strata.plans.gates import GatedRefresh
 from strata.plans.model import SalesModel
 from strata.plans.refresh import CLUSTER_BY, LayeredRefresh
 from strata.session import ensure_utc
 from strata.sources import EXPORT_TABLES, Exports, LandingFiles, detect_delimiters
 
+MONDAY = 2  # as Spark counts the days of a week, from Sunday
+
 
 def _model(spark: SparkSession, source_dir: str) -> SalesModel:
     ensure_utc(spark)
@@ -94,6 +96,17 @@ def incremental_refresh_to_view(
     return refresh.order_changes(before, refresh.load())
 
 
+def withdraw_landing_files(spark: SparkSession, source_dir: str, weekday: int = MONDAY) -> DataFrame:
+    """Load all files, then take out those that landed on ``weekday``; the sales fact that is left."""
+    ensure_utc(spark)
+    full = Lake.for_sources(spark, source_dir)
+    lake, exports = Lake(spark, f"{full.root}_withdrawn", f"{full.prefix}_withdrawn"), Exports(spark, source_dir)
+    refresh = IncrementalRefresh(spark, lake, exports)
+    refresh.load()
+    refresh.withdraw(landed_on_weekday(exports, weekday))
+    return lake.table("gold", "fct_sales_master")
+
+
 def layer_contract_gates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh all layers through the gates of the sales contract and return the result of every rule."""
     ensure_utc(spark)

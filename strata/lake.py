@@ -14,6 +14,7 @@ import hashlib
 import logging
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,10 +141,19 @@ class Lake:
         self._register(layer, table)
         return self.table(layer, table)
 
-    def replace_parts(self, df: DataFrame, layer: str, table: str, *by: str) -> None:
+    def part_values(self, layer: str, table: str, load: int | None = None) -> set[int]:
+        """Values of ``_part`` that a table holds or held rows of: all of them, or those of one load."""
+        versions = self._versions(layer, table)
+        if not versions or not versions[-1].endswith(PARTS_SUFFIX):
+            return set()
+        folder = self.current(layer, table) + ("" if load is None else f"/_load={load}")
+        return {int(n.partition("=")[2]) for n in self._folders(folder) if n.startswith("_part=")}
+
+    def replace_parts(self, df: DataFrame, layer: str, table: str, *by: str, emptied: Iterable[tuple] = ()) -> None:
         """Replace the parts of a table that ``df`` has rows for, and leave all others as they are.
 
-        ``by`` names the :data:`PART_COLUMNS` that part the table, always the same ones.  A
+        ``by`` names the :data:`PART_COLUMNS` that part the table, always the same ones.
+        ``emptied`` lists stored parts that lose their rows if ``df`` has none for them.  A
         stop may leave some parts old, new or missing, so callers repeat the same write.
         """
         versions = self._versions(layer, table)
@@ -157,6 +167,11 @@ class Lake:
             folder = self.current(layer, table)
         rows = df.hint("rebalance", *[F.col(c) for c in by])
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(folder)
+        left = set(emptied)
+        left -= {tuple(r) for r in df.select(*by).distinct().collect()} if left else set()
+        for part in left:
+            path = "/".join(f"{c}={v}" for c, v in zip(by, part))
+            df.drop(*by).limit(0).write.mode("overwrite").parquet(f"{folder}/{path}")
         self._register(layer, table)
 
     def parts(self, layer: str, table: str) -> DataFrame:

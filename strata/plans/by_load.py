@@ -9,7 +9,9 @@ The sales tables are stored in parts, each a range of order numbers.  Orders are
 numbered as they are placed, so a day's files touch few parts, and all others are
 neither read nor written.  The files of a load are recorded before its rows are
 stored.  A load that was stopped is repeated with the same files, rebuilding its
-parts from the raw tables, before new files are taken.
+parts from the raw tables, before new files are taken.  A faulty file is withdrawn in
+the same way: its load is repeated without it, so sales fall back to the next best
+header or delivery.  Landing files are kept until no load needs them again.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from strata.functions import net_amount, normalize, parse_decimal
 from strata.functions.kpi import CANCELLED
 from strata.plans import gold, refined
+from strata.plans.gold import GOLD_CTES
 from strata.plans.refresh import LayeredRefresh, add_lineage
+from strata.sources import Exports
 
 #: Raw tables that grow file by file, with the column that names an order.
 LANDED = {"order_items": "order_id", "order_headers": "order_id", "deliveries": "order_ref", "tickets": "order_id"}
@@ -48,6 +52,12 @@ def order_part(order_id: str, orders_per_part: int = ORDERS_PER_PART) -> F.Colum
     return F.coalesce(ranged, other).cast("int").alias("_part")
 
 
+def landed_on_weekday(exports: Exports, weekday: int) -> DataFrame:
+    """``(table_name, source_file)`` of the files that landed on a day of the week, 1 for Sunday to 7."""
+    files = [exports.table(t).filter(F.dayofweek("file_time") == weekday).select(F.lit(t).alias("table_name"), "source_file") for t in LANDED]
+    return reduce(DataFrame.unionByName, files).distinct()
+
+
 class IncrementalRefresh(LayeredRefresh):
     """Loads of one lake; it must not be shared with full refreshes."""
 
@@ -59,8 +69,7 @@ class IncrementalRefresh(LayeredRefresh):
         """
         files = self.lake.table("raw", "landed_files") if self.lake.exists("raw", "landed_files") else None
         last = files.agg(F.max("load")).first()[0] if files is not None else 0
-        if last and last > self._finished():
-            self._apply(last, whole=True)
+        self._resume()
         landed = [
             self.exports.table(t).select(F.lit(t).alias("table_name"), "source_file", "file_time").distinct() for t in LANDED
         ]
@@ -70,9 +79,9 @@ class IncrementalRefresh(LayeredRefresh):
         if files is not None:
             new = new.join(files, ["table_name", "source_file", "file_time"], "left_anti")
         if not new.isEmpty():
-            new = new.withColumn("load", F.lit(last + 1))
-            self.lake.replace(new if files is None else files.unionByName(new), "raw", "landed_files")
-            self._apply(last + 1, whole=not last)
+            new = new.withColumns({"load": F.lit(last + 1), "withdrawn": F.lit(False)})
+            self._record(new if files is None else files.unionByName(new), [last + 1])
+            self._apply([last + 1], whole=not last)
         elif files is None:
             return 0
         taken = self.lake.table("raw", "landed_files")
@@ -80,61 +89,99 @@ class IncrementalRefresh(LayeredRefresh):
             taken = taken.filter(F.col("file_time") < F.lit(until))
         return taken.agg(F.max("load")).first()[0] or 0
 
-    def _finished(self) -> int:
-        return self.lake.table("raw", "finished_load").first()[0] if self.lake.exists("raw", "finished_load") else 0
+    def withdraw(self, files: DataFrame) -> None:
+        """Take landed files, ``(table_name, source_file)``, out of all layers, as if they had never landed.
+
+        Later loads pass over them until :meth:`land_again`.  Files withdrawn before, or
+        never landed, change nothing.
+        """
+        self._resume()
+        named = files.select("table_name", "source_file", F.lit(True).alias("_named")).distinct()
+        landed = self.lake.table("raw", "landed_files").join(named, ["table_name", "source_file"], "left")
+        hit = F.col("_named").isNotNull() & ~F.col("withdrawn")
+        loads = sorted(r.load for r in landed.filter(hit).select("load").distinct().collect())
+        if loads:
+            self._record(landed.withColumn("withdrawn", F.col("withdrawn") | F.col("_named").isNotNull()).drop("_named"), loads)
+            self._resume()
+
+    def land_again(self, files: DataFrame) -> int:
+        """Load withdrawn files, ``(table_name, source_file)``, anew together with all that is new."""
+        self._resume()
+        named = files.select("table_name", "source_file").withColumn("withdrawn", F.lit(True))
+        keys = ["table_name", "source_file", "withdrawn"]
+        self._record(self.lake.table("raw", "landed_files").join(named, keys, "left_anti"), [])
+        return self.load()
+
+    def _record(self, files: DataFrame, loads: list[int]) -> None:
+        """Store the list of landed files, and first the loads that are to be carried through after it."""
+        # a load announced without its files finds none of them, and repeating a load is harmless
+        self.lake.replace(self.spark.createDataFrame([(n,) for n in loads], "load int").coalesce(1), "raw", "open_loads")
+        self.lake.replace(files, "raw", "landed_files")
+
+    def _resume(self) -> None:
+        """Repeat the loads that were announced and not finished."""
+        if self.lake.exists("raw", "open_loads") and self.lake.exists("raw", "landed_files"):
+            loads = sorted(r.load for r in self.lake.table("raw", "open_loads").collect())
+            if loads:
+                self._apply(loads, whole=True)
 
     def _write_all(self, layer: str, frames: dict[str, DataFrame]) -> None:
         """Dimensions are rebuilt as in a full refresh; facts are kept up to date in parts."""
         super()._write_all(layer, {t: df for t, df in frames.items() if t not in FACTS and t not in LANDED})
 
-    def _write_parts(self, layer: str, frames: dict[str, DataFrame], *by: str) -> None:
+    def _write_parts(self, load: int, layer: str, frames: dict[str, DataFrame], *by: str) -> None:
+        """Store the rows of one load; parts that it held before and has no rows for now are emptied."""
+        held = {t: [(load, n) for n in self.lake.part_values(layer, t, load)] for t in frames}
         with ThreadPoolExecutor(max_workers=self.parallel_writes) as pool:
-            for future in [pool.submit(self.lake.replace_parts, df, layer, t, *by) for t, df in frames.items()]:
-                future.result()
-
-    def _apply(self, load: int, whole: bool) -> None:
-        """Carry one load through all layers; ``whole`` rebuilds every order of the parts it touches."""
-        self._add_raw_rows(load)
+            writes = [pool.submit(self.lake.replace_parts, df, layer, t, *by, emptied=held[t]) for t, df in frames.items()]
+            for write in writes:
+                write.result()
+
+    def _apply(self, loads: list[int], whole: bool) -> None:
+        """Carry loads through all layers; ``whole`` rebuilds every order of the parts they touch."""
+        for load in loads:
+            self._add_raw_rows(load)
         self.ingest_raw()
-        self._clean_rows(load)
-        self._update_sales(load, whole)
+        for load in loads:
+            self._clean_rows(load)
+            self._update_sales(load, whole)
         self.refresh_refined()
         self.refresh_gold()
         self.refresh_quality()
         self.publish_view()
-        self.lake.replace(self.spark.createDataFrame([(load,)], "load int"), "raw", "finished_load")
+        self.lake.replace(self.spark.createDataFrame([], "load int"), "raw", "open_loads")
 
     def _add_raw_rows(self, load: int) -> None:
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        files = self.lake.table("raw", "landed_files").filter(F.col("load") == load)
+        files = self.lake.table("raw", "landed_files").filter((F.col("load") == load) & ~F.col("withdrawn"))
         rows = {}
         for table, order_id in LANDED.items():
             own = files.filter(F.col("table_name") == table).select("source_file", "file_time")
             given = self.exports.table(table)
             new = given.join(own, ["source_file", "file_time"], "left_semi").select(*given.columns)
             rows[table] = add_lineage(new, F.col("source_file"), at).select("*", F.lit(load).alias("_load"), order_part(order_id))
-        self._write_parts("raw", rows, "_load", "_part")
+        self._write_parts(load, "raw", rows, "_load", "_part")
 
     def _clean_rows(self, load: int) -> None:
         """Refined and gold rows that depend on one raw row each."""
         new = lambda table: self.lake.parts("raw", table).filter(F.col("_load") == load)
-        tag = F.lit(load).alias("_load")
-        logistics = refined.fact_logistics(new("deliveries")).select("*", tag, order_part("order_id"))
-        occurrences = refined.fact_occurrences(new("tickets"))
-        self._write_parts("refined", {"fact_logistics": logistics}, "_load", "_part")
-        self._write_parts("refined", {"fact_occurrences": occurrences.select("*", tag)}, "_load")
-        self._write_parts("gold", {"fct_customer_experience": gold.fct_customer_experience(occurrences).select("*", tag)}, "_load")
-
-    def _touched(self, after: int, until: int) -> tuple[DataFrame, F.Column]:
-        """Orders with rows in the loads after ``after`` and up to ``until``, and a filter on their parts."""
+        tags = F.lit(load).alias("_load"), order_part("order_id")
+        logistics, occurrences = refined.fact_logistics(new("deliveries")), refined.fact_occurrences(new("tickets"))
+        experience = gold.fct_customer_experience(occurrences)
+        cleaned = {"fact_logistics": logistics.select("*", *tags), "fact_occurrences": occurrences.select("*", *tags)}
+        self._write_parts(load, "refined", cleaned, "_load", "_part")
+        self._write_parts(load, "gold", {"fct_customer_experience": experience.select("*", *tags)}, "_load", "_part")
+
+    def _touched(self, after: int, until: int) -> tuple[DataFrame, set[int]]:
+        """Orders with rows in the loads after ``after`` and up to ``until``, and the parts they are stored in."""
         new = (F.col("_load") > after) & (F.col("_load") <= until)
-        keys = [self.lake.parts("raw", t).filter(new).select("_part", order_key(LANDED[t])) for t in SALES_SOURCES]
-        touched = reduce(DataFrame.unionByName, keys).distinct()
-        numbers = [r[0] for r in touched.select("_part").distinct().collect()]  # at most NUMBERED_PARTS + OTHER_PARTS
-        return touched.select("_order"), F.col("_part").isin(numbers)
+        keys = [self.lake.parts("raw", t).filter(new).select(order_key(LANDED[t])) for t in SALES_SOURCES]
+        numbers = {n for t in SALES_SOURCES for load in range(after + 1, until + 1) for n in self.lake.part_values("raw", t, load)}
+        return reduce(DataFrame.unionByName, keys).distinct(), numbers
 
     def _update_sales(self, load: int, whole: bool) -> None:
-        touched, near = self._touched(load - 1, load)
+        touched, numbers = self._touched(load - 1, load)
+        near = F.col("_part").isin(numbers)
 
         def rows(layer: str, table: str, order_id: str, how: str = "left_semi") -> DataFrame:
             stored = self.lake.parts(layer, table).filter(near)
@@ -147,7 +194,8 @@ class IncrementalRefresh(LayeredRefresh):
             if not whole:
                 kept = rows(layer, table, "order_id", "left_anti").select(*fresh.columns)
                 fresh = kept.unionByName(fresh)
-            self.lake.replace_parts(fresh, layer, table, "_part")
+            held = self.lake.part_values(layer, table) & numbers if whole else ()
+            self.lake.replace_parts(fresh, layer, table, "_part", emptied=[(n,) for n in held])
 
         update("refined", "fact_sales", refined.fact_sales(rows("raw", "order_items", "order_id"), rows("raw", "order_headers", "order_id")))
         sales, logistics = rows("refined", "fact_sales", "order_id"), rows("refined", "fact_logistics", "order_id")
@@ -159,7 +207,8 @@ class IncrementalRefresh(LayeredRefresh):
         Per order: its item rows, how many of them have a header and a delivery, and their
         net revenue, as of each of the two loads.
         """
-        touched, near = self._touched(before, after)
+        touched, numbers = self._touched(before, after)
+        near = F.col("_part").isin(numbers)
 
         def stored(layer: str, table: str) -> DataFrame:
             return self.lake.parts(layer, table).filter(near & (F.col("_load") <= after))
@@ -219,3 +268,12 @@ WITH i AS (
 )
 SELECT * FROM o WHERE items_before <> items_after OR with_header_before <> with_header_after OR with_delivery_before <> with_delivery_after
 """
+
+#: The sales fact as if no file that landed on a Monday had ever been there.
+SALES_WITHOUT_MONDAYS_SQL = "WITH " + ", ".join(
+    f"""{table} AS (
+    SELECT * FROM main.{table} WHERE source_file NOT IN (
+        SELECT source_file FROM main.{table} WHERE dayofweek(timezone('UTC', file_time)) = 1)
+)"""
+    for table in LANDED
+) + "," + GOLD_CTES + " SELECT * FROM g_sales_master"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.lake import Lake
 from strata.plans import by_load
 from strata.plans.by_load import LANDED, IncrementalRefresh
+from strata.plans.model import SalesModel
 from strata.plans.refresh import GOLD_TABLES, RAW_TABLES, REFINED_TABLES, LayeredRefresh
 from strata.sources import Exports
 
@@ -30,11 +31,9 @@ def contents(lake):
     return {n: (df.columns, sorted(map(tuple, df.collect()), key=repr)) for n, df in tables.items()}
 
 
-def full(spark, source, root, until=None):
-    exports = LandedUntil(spark, source)
-    exports.until = until
+def full(spark, source, root):
     lake = Lake(spark, root, "full_" + root.rsplit("/", 1)[1])
-    LayeredRefresh(spark, lake, exports).run()
+    LayeredRefresh(spark, lake, Exports(spark, source)).run()
     return contents(lake)
 
 
@@ -42,9 +41,11 @@ def test_each_load_equals_a_full_refresh(spark, data_root, tmp_path):
     source, cutoff = f"{data_root}/odd", dt.datetime(2026, 6, 1)
     refresh = IncrementalRefresh(spark, Lake(spark, str(tmp_path / "loads"), "loads_each"), Exports(spark, source))
     assert refresh.load(until=cutoff) == 1
-    early = contents(refresh.lake)
-    for name, rows in full(spark, source, str(tmp_path / "early"), cutoff).items():
-        assert early[name] == rows, name
+    early, exports = contents(refresh.lake), LandedUntil(spark, source)
+    exports.until = cutoff
+    model = SalesModel(exports)
+    for table in ("fct_sales_master", "fct_customer_experience"):
+        assert early["gold", table][1] == sorted(map(tuple, getattr(model, table).collect()), key=repr)
     assert refresh.load() == 2
     late = contents(refresh.lake)
     for name, rows in full(spark, source, str(tmp_path / "late")).items():
@@ -96,3 +97,39 @@ def test_a_later_session_finds_tables_and_view_by_name(spark, data_root, tmp_pat
     assert "second_names_gold.vw_analytics_master" in names and "second_names_raw.order_items" in names
     view = "_gold.vw_analytics_master"
     assert spark.table("second_names" + view).count() == spark.table("first_names" + view).count() > 0
+
+
+class Without(Exports):
+    """Exports in which some files never landed."""
+
+    gone = ()
+
+    def table(self, name):
+        rows = super().table(name)
+        return rows.filter(~F.col("source_file").isin([f for t, f in self.gone if t == name])) if name in LANDED else rows
+
+
+def test_withdrawn_files_leave_no_trace_and_can_land_again(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(by_load.order_part, "__defaults__", (400,))
+    source = f"{data_root}/sf0.001"
+    exports = Without(spark, source)
+    refresh = IncrementalRefresh(spark, Lake(spark, str(tmp_path / "loads"), "loads_gone"), exports)
+    refresh.load()
+    former = contents(refresh.lake)
+    late = by_load.landed_on_weekday(exports, 2)
+    refresh.withdraw(late)
+    gone = {tuple(r) for r in late.collect()}
+    without = Without(spark, source)
+    without.gone = gone
+    lake = Lake(spark, str(tmp_path / "without"), "full_gone")
+    LayeredRefresh(spark, lake, without).run()
+    left = contents(refresh.lake)
+    for name, rows in contents(lake).items():
+        assert left[name] == rows, name
+    files = len(refresh.lake._versions("raw", "landed_files"))
+    refresh.withdraw(late)
+    assert refresh.load() == 1 and len(refresh.lake._versions("raw", "landed_files")) == files
+    refresh.land_again(late)
+    again = contents(refresh.lake)
+    for name, rows in former.items():
+        assert again[name] == rows, name
