@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
-from strata.plans import approx, audits, basket, cube, entities, followup, gold, incremental, layout, ml, quality, recommend, refined, reports
+from strata.plans import approx, audits, basket, cube, drift, entities, followup, gold, incremental, layout, ml, quality, recommend, refined, reports, spelling
 from strata.plans.by_load import IncrementalRefresh, landed_on_weekday
 from strata.plans.gates import GatedRefresh
 from strata.plans.model import SalesModel
@@ -547,3 +547,15 @@ def sales_fact_clustered_layout(spark: SparkSession, source_dir: str) -> DataFra
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
     return recommend.recommend(recommend.purchases(_model(spark, source_dir).fct_sales_master))
+
+
+def city_spelling_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The common city name that each city name of a single customer most likely stands for."""
+    found = spelling.suggest_spellings(Exports(spark, source_dir).crm_customers, "cidade", "customer_id")
+    return found.withColumnRenamed("cidade", "city")
+
+
+def order_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order export files in which a column appeared, vanished or changed its type."""
+    exports = Exports(spark, source_dir)
+    return drift.schema_drift({t: exports.table(t) for t in ("order_headers", "order_items")})

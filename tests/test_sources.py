@@ -145,6 +145,16 @@ def test_read_csv_auto_matches_names_and_types_over_all_files(spark, tmp_path):
     }
 
 
+def test_rows_equal_to_the_header_stay_rows(spark, tmp_path):
+    from strata.sources.files import read_csv_text
+
+    (tmp_path / "a [1] *.csv").write_text("id,name\nid,name\n1,x\nid,name\n")
+    (tmp_path / "b%20c.csv").write_text("id,name\n2,y\n")
+    rows = [("1", "x"), ("2", "y"), ("id", "name"), ("id", "name")]
+    assert sorted(map(tuple, read_csv_auto(spark, [str(tmp_path)]).collect())) == rows
+    assert sorted((r.id, r.name) for r in read_csv_text(spark, str(tmp_path)).collect()) == rows
+
+
 def test_read_delimited_keeps_text(spark, tmp_path):
     from strata.sources.csv_files import read_delimited
 
