@@ -91,7 +91,7 @@ def tile(pairs: list[tuple[int, int]], seed: int) -> int:
 class BenchmarkIndex:
     """Seeds of a block of test items; an item with fewer words than a seed is looked for as a whole."""
 
-    def __init__(self, item_ids: list[int], texts: list[str]):
+    def __init__(self, item_ids: list[int], texts: list[str], min_words: int = 1):
         words = item_words(pa.array(texts, pa.string()))
         at, hashes = words.windows(SEED_WORDS)
         order = np.argsort(hashes, kind="stable")
@@ -101,7 +101,7 @@ class BenchmarkIndex:
         self.sizes, self.ids = words.counts, np.array(item_ids, np.int64)
         #: By number of words: sorted hashes of the short items, and the smallest id of each.
         self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for n in range(1, SEED_WORDS):
+        for n in range(min_words, SEED_WORDS):
             own = np.flatnonzero(words.counts == n)
             if len(own):
                 own = own[np.argsort(self.ids[own], kind="stable")]
@@ -145,7 +145,7 @@ class BenchmarkIndex:
         return {k: (c, -i) for k, (c, i) in best.items()}
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFrame:
     """``(doc_id, contaminated, item_id, coverage)`` of every row of ``docs``.
 
     ``item_id`` is the test item with the largest share of its words in the
@@ -153,7 +153,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are runs of letters and digits with A-Z lower-cased; in scripts
     without spaces every character is one.  An item of fewer than
     ``SEED_WORDS`` words counts only if all of it is found in one piece, so an
-    item of one common word marks every document with that word.  Null and empty
+    item of one common word marks every document with that word; ``min_words`` leaves
+    such items out, up to the length of a seed.  Null and empty
     texts are clean; benchmark rows with a null id or text are ignored, as are
     columns other than ``doc_id``, ``item_id`` and ``text``.
     """
@@ -166,7 +167,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = []
     for block in range(n_blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block).collect()
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows]))
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows], min_words))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for part in blocks(batches):

@@ -157,21 +157,22 @@ class LineIndex:
         or replaced, all other columns stay.  A null or empty text counts as
         one empty line; documents with a null id are not changed.
         """
+        docs = docs.drop("n_lines", "n_dropped")
+        names = docs.columns
+        own_drops = "_".join(["drops", *names])  # longer than any column of the table, so it clashes with none
         drops = (
             self.possible()
             .join(self.repeated, "key")
             .filter(F.col("doc_id") < F.col("last_doc"))
-            .groupBy(F.col("doc_id").alias("_doc"))
-            .agg(F.collect_list("key").alias("_drops"))
+            .groupBy("doc_id")
+            .agg(F.collect_list("key").alias(own_drops))
         )
-        docs = docs.drop("n_lines", "n_dropped")
-        names = docs.columns
-        joined = docs.join(drops, docs["doc_id"] == F.col("_doc"), "left").drop("_doc")
+        joined = docs.join(drops, "doc_id", "left")
 
         def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
                 texts, sizes, dropped = [], [], []
-                for text, drop in zip(block["text"].cast(pa.binary()).to_pylist(), block["_drops"].to_pylist()):
+                for text, drop in zip(block["text"].cast(pa.binary()).to_pylist(), block[own_drops].to_pylist()):
                     lines = (text or b"").split(b"\n")
                     own = set(drop or ())
                     kept = [x for x in lines if line_key(x) not in own] if own else lines

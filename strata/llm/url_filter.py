@@ -21,22 +21,27 @@ HASHED_FEATURES = 1 << 14
 #: Probability of being unwanted above which an address is blocked; in doubt it stays.
 BLOCK_ABOVE = 0.65
 
-#: Site names made up as training examples, by whether such sites are wanted.
-UNWANTED_SITES = """
-casino-royal casino-win online-casino win-casino poker-casino free-bets sport-bets best-bets bets-bonus jackpot-win slots-win
-free-slots cheap-pills buy-pills pills-online diet-pills cheap-meds adult-x adult-video xxx-adult adult-chat sex-cams hot-adult
-spam-farm link-farm seo-spam spam-mail content-farm article-farm ads-track ads-server track-click popup-ads click-ads ad-track
-free-money cheap-loans payday-loans replica-watch cheap-replica
+#: Words in the names of sites that a text corpus does not want: gambling, dubious medicine,
+#: adult content, loans, fakes, pirated software, and pages made for search engines or adverts.
+UNWANTED_WORDS = """
+casino poker roulette blackjack baccarat betting bookmaker sportsbook lottery jackpot slots bingo viagra cialis pills steroids
+slimming painkillers porn sex escort nude webcams xxx adult hentai payday loans creditfix forex replica rolex counterfeit warez
+keygen torrents cracked spam backlinks linkfarm clickbait popunder adserver ads banners tracker phishing malware getrich
 """.split()
-WANTED_SITES = """
-weather library museum university gardening recipes travel history science football theatre city health radio music wiki
-thinking mountain station northern forest harbour teacher writer morning-post open-data local-news art-school river-walks
-kitchen country physics language another within together tradition election painting nation
+#: Words in the names of sites with ordinary texts.
+WANTED_WORDS = """
+weather library museum university garden recipes travel history science football theatre city health radio music encyclopedia
+mountain station forest harbour teacher writer morning gazette archive journal school river kitchen country physics language
+tradition election painting nation bicycle railway village hospital parliament literature chemistry orchestra island festival
+bakery furniture carpenter engineer astronomy philosophy geography zeitung nachrichten wissenschaft bibliothek universidad
+noticias biblioteca gobierno journaux actualites mairie musee ecole culture cinema photo nature animals climate economy court
 """.split()
-#: Frames that both kinds of names are put into, so that only the names tell them apart.
+#: Words that both kinds of sites put beside them, so that these tell nothing.
+_BESIDE = "best top my the free online win cheap hot royal 24 world direct club shop zone live farm track money".split()
+#: Addresses that both kinds of names are put into.
 _FRAMES = (
-    "http://{}.example.com/en/12", "https://www.{}.example.org/fr/745.html", "http://m.{}.example.net/de/33/",
-    "https://blog.{}.example.com/es/408", "http://{}.example.net/en/", "https://{}.example.org/de/7",
+    "http://{}.com/", "https://www.{}.org/news/2021/03/745.html", "http://m.{}.net/a/33/", "https://blog.{}.info/post-408",
+    "http://{}.co.uk/en/index.php?id=5", "https://{}.example/de/7", "https://shop.{}.io/fr/item/12",
 )
 
 
@@ -76,14 +81,18 @@ def _grams() -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in training table ``(url, label)``, 1 for unwanted."""
-    rows = [
-        (_FRAMES[(k + turn) % len(_FRAMES)].format(name), label)
-        for names, label in ((UNWANTED_SITES, 1.0), (WANTED_SITES, 0.0))
-        for k, name in enumerate(names)
-        for turn in (0, 3)
-    ]
-    return spark.createDataFrame(rows, "url string, label double")
+    """The built-in training table ``(url, label, site)``, 1 for unwanted.
+
+    Site names put one telling word before or after a word that tells nothing.
+    """
+    rows = []
+    for words, label in ((UNWANTED_WORDS, 1.0), (WANTED_WORDS, 0.0)):
+        for k, word in enumerate(words):
+            for turn in range(7):
+                beside = _BESIDE[(k + 5 * turn) % len(_BESIDE)]
+                site = (f"{word}-{beside}", f"{beside}-{word}", f"{beside}{word}", word)[turn % 4]
+                rows.append((_FRAMES[(k + turn) % len(_FRAMES)].format(site), label, site))
+    return spark.createDataFrame(rows, "url string, label double, site string")
 
 
 def fit_urls(labelled: DataFrame) -> PipelineModel:

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, language, pseudo_likelihood, quality, substring_dedup, toxicity, url_filter
 from strata.llm.bpe import encode_documents
@@ -289,3 +290,29 @@ def test_url_rules_and_classifier(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("casino-bets.example.com", "/en/1", None, "block"), ("library.example.com", "/en/1", None, "allow"),
     ]
+
+
+def test_url_classifier_on_held_out_sites(spark):
+    """Sites whose whole name was never seen are told apart by the words in it."""
+    table = url_filter.labelled_urls(spark)
+    held = F.crc32("site") % 3 == 0
+    model = url_filter.fit_urls(table.filter(~held))
+    judged = url_filter.judge_urls(table.filter(held).withColumn("page_id", F.col("label").cast("long")), [], model)
+    counts = {(r.page_id, r.verdict): r["count"] for r in judged.groupBy("page_id", "verdict").count().collect()}
+    blocked, missed, wrong = counts[1, "block"], counts.get((1, "allow"), 0), counts.get((0, "block"), 0)
+    print(f"recall {blocked / (blocked + missed):.2f}, precision {blocked / (blocked + wrong):.2f}")
+    assert blocked / (blocked + missed) >= 0.7 and blocked / (blocked + wrong) >= 0.9
+
+
+def test_line_dedup_with_clashing_columns(spark):
+    line = "a line that three documents hold"
+    docs = spark.createDataFrame([(i, line, i, "d") for i in range(3)], "doc_id long, text string, _doc int, _drops string")
+    cleaned = LineIndex.build(docs).clean(docs).orderBy("doc_id").collect()
+    assert [(r.text, r["_doc"], r["_drops"]) for r in cleaned] == [("", 0, "d"), ("", 1, "d"), (line, 2, "d")]
+
+
+def test_items_too_short_to_tell_can_be_left_out(spark):
+    docs = spark.createDataFrame([(1, "the end of the long story")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "the")], "item_id long, text string")
+    assert decontaminate.find_leaks(docs, items).first().contaminated
+    assert not decontaminate.find_leaks(docs, items, min_words=decontaminate.SEED_WORDS).first().contaminated
