@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bpe import encode_documents
-from strata.llm.decontaminate import find_leaks
+from strata.llm.decontaminate import SEED_WORDS, find_leaks
 from strata.llm.line_dedup import LineIndex
 from strata.llm.near_dup import near_duplicates
 from strata.llm.toxicity import drop_toxic, fit_severity
@@ -44,8 +44,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that do not hold an item of ``benchmark``."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).filter("contaminated"))
+    """Documents that do not hold an item of ``benchmark``.
+
+    Items shorter than a seed are left out: a common word or phrase is no leak.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, find_leaks(docs, benchmark, min_words=SEED_WORDS).filter("contaminated"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
