@@ -1,20 +1,22 @@
 """Near-duplicate documents by an LSH forest of minhash signatures.
 
 Every document gets one signature of minhash values.  Each tree of the forest
-sorts the documents by another order of that signature; documents with a long
-common prefix are neighbours and so candidates.  The depth adapts: a region
-of the tree that holds many documents is cut by a longer prefix.  Candidates
-are first joined by their signatures into loose families, then linked on
-their full shingle sets.
-
-Groups never produce all their pairs.  Inside a group a search visits each
-document once and compares it with the ones not reached yet, so it returns
-one row per document.  A group too large for one task is cut into blocks, and
-each pair of blocks is a task of its own, so no link is lost.
+sorts the documents by another order of that signature, and documents with a
+long common prefix are neighbours and so candidates.  Candidates are first
+joined by their signatures into loose families, then linked on their full
+shingle sets.
+
+The depth of a tree adapts to each region.  Where few documents share the
+shortest prefix that counts, all of them are compared.  Where many do, each is
+first compared with its neighbours in sorted order, those of the longest
+common prefix.  That joins most copies, and only documents outside the
+region's largest group are then compared with the rest.  So a dense region
+finds the links that comparing all of its documents would find, while a
+group of copies costs in proportion to its size.
 
 With similarity ``s``, ``trees`` trees and depth ``d``, a link of exactly that
 similarity is missed with probability ``(1 - s**d) ** trees``: 3e-5 at the
-defaults, 4e-4 in dense regions, less for closer copies.
+defaults, less for closer copies, and the same in regions of any size.
 """
 
 from __future__ import annotations
@@ -25,15 +27,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.words import blocks, distinct_shingles, mix, split_words, whole_groups
 from strata.operators.components import connected_components
 from strata.session import checkpoint_root
 
+#: Component numbers of a list of payloads, and what adds payloads to rows of documents.
+Components = Callable[[list[bytes]], np.ndarray]
+Attach = Callable[[DataFrame], DataFrame]
+
 TREES = 20
 DEPTH = 4
-#: Documents of a region beyond which the region is cut one value deeper.
-DENSE_REGION = 1000
+#: Trees whose orders bring the members of a large family together.
+FAMILY_TREES = (0, 7, 13)
 #: Documents, and shingles, that one task compares at once.
 BLOCK_DOCS = 2048
 BLOCK_SHINGLES = 2_000_000
@@ -129,58 +136,143 @@ def same_shingles(percent: int) -> Callable[[list[bytes]], np.ndarray]:
     return components
 
 
-def link_groups(rows: DataFrame, components: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """Join the documents of each group that ``components`` links: ``(node, group)`` memberships.
+def _memberships(nodes: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes that share their component with another, and the smallest node of each one's component."""
+    _, own, sizes = np.unique(component, return_inverse=True, return_counts=True)
+    least = np.full(len(sizes), np.iinfo(np.int64).max)
+    np.minimum.at(least, own, nodes)
+    many = sizes[own] > 1
+    return nodes[many], least[own][many]
 
-    ``rows`` has ``key``, ``node``, ``payload`` and ``parts``, the number of
-    blocks its group is cut into.
-    """
-    block = F.pmod(F.xxhash64("node"), F.col("parts")).cast("long")
-    other = F.explode(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: (j != block) | (F.col("parts") == 1)))
-    tasks = rows.select("*", other.alias("other")).select(
-        F.xxhash64("key", F.least(block, "other"), F.greatest(block, "other")).alias("task"), "node", "payload"
-    )
+
+def _link_tasks(rows: DataFrame, components: Components) -> DataFrame:
+    """``(node, group)``: documents that ``components`` joins among those of the same ``task``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             task, node = table["task"].to_numpy(), table["node"].to_numpy()
             cuts = np.r_[0, np.flatnonzero(task[1:] != task[:-1]) + 1, len(task)]
-            nodes, groups = [], []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if b - a > 1:
-                    own = components(table["payload"].slice(a, b - a).to_pylist())
-                    _, own, sizes = np.unique(own, return_inverse=True, return_counts=True)
-                    least = np.full(len(sizes), np.iinfo(np.int64).max)
-                    np.minimum.at(least, own, node[a:b])
-                    many = sizes[own] > 1
-                    nodes.append(node[a:b][many])
-                    groups.append(least[own][many])
-            if nodes:
-                yield pa.record_batch([pa.array(np.concatenate(x), pa.int64()) for x in (nodes, groups)], ["node", "group"])
+            found = [
+                _memberships(node[a:b], components(table["payload"].slice(a, b - a).to_pylist()))
+                for a, b in zip(cuts[:-1], cuts[1:])
+                if b - a > 1
+            ]
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found)], ["node", "group"])
 
-    return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(link, "node long, group long")
+    rows = rows.select("task", "node", "payload")
+    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(link, "node long, group long")
 
 
-def _parts(size, limit: int):
-    return F.ceil(size / F.lit(limit)).cast("long")
+def _link_neighbours(rows: DataFrame, components: Components, limit: int) -> DataFrame:
+    """``(node, group)``: documents that ``components`` joins with neighbours in the sorted order of their tree.
 
+    Runs of neighbours weigh at most ``limit`` and overlap by half.
+    """
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Documents of every region of every tree with at least two of them."""
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    turned = F.concat("signature", "signature")
-    at = F.col("tree") * F.lit(2 * DEPTH) + F.lit(1)
-    prefixes = sketches.select("node", turned.alias("turned"), tree.alias("tree")).select(
-        "node",
-        F.xxhash64("tree", F.substring("turned", at, F.lit(2 * DEPTH))).alias("prefix"),
-        F.xxhash64("tree", F.substring("turned", at, F.lit(2 * DEPTH + 2))).alias("longer"),
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, held, last, fresh = [], 0, None, False
+
+        def joined() -> pa.RecordBatch:
+            found = _memberships(np.array([r[0] for r in run]), components([r[1] for r in run]))
+            return pa.record_batch([pa.array(x, pa.int64()) for x in found], ["node", "group"])
+
+        for batch in batches:
+            columns = (batch[c].to_pylist() for c in ("key", "tree", "node", "payload", "weight"))
+            for key, tree, node, payload, weight in zip(*columns):
+                if run and ((key, tree) != last or held + weight > limit):
+                    if fresh and len(run) > 1:
+                        yield joined()
+                    run = run[(len(run) + 1) // 2 :] if (key, tree) == last else []
+                    held = sum(r[2] for r in run)
+                run.append((node, payload, weight))
+                held, last, fresh = held + weight, (key, tree), True
+        if len(run) > 1:
+            yield joined()
+
+    start = F.col("tree") * F.lit(2 * DEPTH) + F.lit(1)
+    label = F.substring(F.concat("signature", "signature"), start, F.length("signature"))
+    order = ["key", "tree", "label", "node"]
+    return (
+        rows.select("key", "tree", label.alias("label"), "node", "payload", "weight")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(link, "node long, group long")
+    )
+
+
+def _parts(weight, limit: int):
+    return F.ceil(weight / F.lit(limit)).cast("long")
+
+
+def _blocks(count):
+    return F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(F.array().cast("array<long>"))
+
+
+def _link_rest(members: DataFrame, found: DataFrame, attach: Attach, components: Components, limit: int) -> DataFrame:
+    """``(node, group)``: links that neighbours missed in large groups.
+
+    The largest component of each group is settled.  Every other document is
+    compared with all documents of its group, in blocks of which any two fit
+    into one task.
+    """
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shares = placed.groupBy("key", "component").agg(F.sum("weight").alias("share"))
+    groups = shares.groupBy("key").agg(F.max(F.struct("share", "component")).alias("top"), F.sum("share").alias("total"))
+    groups = groups.filter(F.col("total") > F.col("top.share")).select(
+        "key",
+        F.col("top.component").alias("largest"),
+        _parts(F.col("top.share"), limit // 2).alias("settled"),
+        _parts(F.col("total") - F.col("top.share"), limit // 2).alias("open"),
+    )
+    rows = placed.join(groups, "key").withColumn("is_open", F.col("component") != F.col("largest"))
+    block = F.pmod(F.xxhash64("node"), F.when(F.col("is_open"), F.col("open")).otherwise(F.col("settled")))
+    with_open = F.transform(
+        _blocks(F.col("open")),
+        lambda other: F.when(
+            F.col("is_open"), F.xxhash64("key", F.lit("open"), F.least("block", other), F.greatest("block", other))
+        ).otherwise(F.xxhash64("key", F.lit("settled"), other, "block")),
     )
-    regions = prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
-    members = prefixes.join(regions, "prefix").select(
-        "node", F.when(F.col("docs") > DENSE_REGION, F.col("longer")).otherwise(F.col("prefix")).alias("key")
+    with_settled = F.transform(
+        _blocks(F.when(F.col("is_open"), F.col("settled")).otherwise(0)),
+        lambda other: F.xxhash64("key", F.lit("settled"), "block", other),
+    )
+    rows = rows.withColumn("block", block).withColumn("tasks", F.concat(with_open, with_settled))
+    attached = attach(rows.select("key", "tree", "node", "weight", "tasks"))
+    return _link_tasks(attached.withColumn("task", F.explode("tasks")), components)
+
+
+def link_groups(members: DataFrame, attach: Attach, components: Components, limit: int, trees: tuple = ()) -> DataFrame:
+    """``(node, component)`` of all documents that ``components`` joins within a group.
+
+    ``members`` has ``key``, ``tree``, ``node`` and ``weight``; ``attach`` adds
+    ``payload`` and ``signature`` to such rows.  Groups up to the weight
+    ``limit`` are compared whole.  Larger ones are sorted by the order of their
+    tree, or of each of ``trees``.
+    """
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("docs"), F.sum("weight").alias("total"))
+    sizes = sizes.filter("docs > 1").select("key", (F.col("total") > limit).alias("large")).checkpoint()
+    small = members.join(sizes.filter("NOT large").select("key"), "key")
+    links = _link_tasks(attach(small).withColumnRenamed("key", "task"), components)
+    dense = sizes.filter("large").select("key")
+    if dense.isEmpty():
+        links = links.checkpoint()
+        return connected_components(links.select("node"), links)
+    large = members.join(dense, "key").checkpoint()
+    sorted_by = large.withColumn("tree", F.explode(F.array(*map(F.lit, trees)))) if trees else large
+    links = links.union(_link_neighbours(attach(sorted_by), components, limit)).checkpoint()
+    found = connected_components(links.select("node"), links)
+    links = links.union(_link_rest(large, found, attach, components, limit)).checkpoint()
+    return connected_components(links.select("node"), links)
+
+
+def _regions(sketches: DataFrame) -> DataFrame:
+    """The region of every document in every tree: those that share its first values there."""
+    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    prefix = F.substring("signature", F.col("tree") * F.lit(2 * DEPTH) + F.lit(1), F.lit(2 * DEPTH))
+    return sketches.select("node", "signature", tree.alias("tree")).select(
+        F.xxhash64("tree", prefix).alias("key"), "tree", "node", F.lit(1).cast("long").alias("weight")
     )
-    sizes = members.groupBy("key").agg(_parts(F.count(F.lit(1)), BLOCK_DOCS // 2).alias("parts"))
-    return members.join(sizes, "key")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -202,29 +294,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     distinct = filled.join(same.select("node"), F.col("doc_id") == F.col("node"), "left_semi").select(
         F.col("doc_id").alias("node"), "signature"
     ).distinct()
-    loose = link_groups(
-        _candidates(distinct).join(distinct.withColumnRenamed("signature", "payload"), "node"), same_signature
-    ).checkpoint()
-    families = connected_components(loose.select("node"), loose).withColumnRenamed("component", "key")
-    sizes = families.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("key").agg(
-        F.greatest(_parts(F.count(F.lit(1)), BLOCK_DOCS // 2), _parts(F.sum("n_shingles"), BLOCK_SHINGLES)).alias("parts")
-    )
+    signed = distinct.withColumn("payload", F.col("signature"))
+    families = link_groups(_regions(distinct), lambda rows: rows.join(signed, "node"), same_signature, BLOCK_DOCS)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             hashes, bounds = distinct_shingles(split_words(block["text"], lower=True), shingle_words)
             sets = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.record_batch([block["key"], block["node"], block["parts"], pa.array(sets, pa.binary())], ["key", "node", "parts", "payload"])
-
-    members = families.join(sizes, "key")
-    sets = (
-        docs.select(F.col("doc_id").alias("node"), "text")
-        .join(members, "node")
-        .select("key", "node", "parts", "text")
-        .mapInArrow(full_sets, "key long, node long, parts long, payload binary")
-    )
-    links = link_groups(sets, same_shingles(round(100 * similarity))).checkpoint()
-    joined = connected_components(links.select("node"), links)
+            kept = [c for c in block.schema.names if c != "text"]
+            yield pa.record_batch([*(block[c] for c in kept), pa.array(sets, pa.binary())], [*kept, "payload"])
+
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+
+    def with_sets(rows: DataFrame) -> DataFrame:
+        wide = rows.join(distinct, "node").join(texts, "node")
+        schema = StructType([f for f in wide.schema if f.name != "text"]).add("payload", "binary")
+        return wide.mapInArrow(full_sets, schema)
+
+    # a set weighs its shingles and a share of the documents that fit into one task
+    weight = F.col("n_shingles") + F.lit(BLOCK_SHINGLES // BLOCK_DOCS)
+    weights = sketches.select(F.col("doc_id").alias("node"), weight.alias("weight")).distinct()
+    members = families.withColumnRenamed("component", "key").join(weights, "node").withColumn("tree", F.lit(0))
+    joined = link_groups(members, with_sets, same_shingles(round(100 * similarity)), BLOCK_SHINGLES, FAMILY_TREES)
     component = same.join(joined, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
     return (
         sketches.join(component, "fingerprint", "left")
