@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,16 @@ from strata.llm.toxicity import drop_toxic, fit_severity
 from strata.session import checkpoint_root
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = dropped.select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(ids, docs["doc_id"] == F.col("_dropped"), "left_anti")
+def _keep(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], dropped: str) -> DataFrame:
+    """Rows of ``docs`` but those that ``decide`` marks as ``dropped``.
+
+    Decisions go by a number of each row, so rows with a null or repeated id
+    get their own.  ``docs`` must be a stored table, which numbers its rows alike each time.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    decided = decide(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    gone = decided.filter(dropped).select(F.col("doc_id").alias("_row"))
+    return numbered.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +48,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).filter("NOT kept"))
+    return _keep(docs, near_duplicates, "NOT kept")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Items shorter than a seed are left out: a common word or phrase is no leak.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, find_leaks(docs, benchmark, min_words=SEED_WORDS).filter("contaminated"))
+    return _keep(docs, lambda rows: find_leaks(rows, benchmark, min_words=SEED_WORDS), "contaminated")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
