@@ -15,12 +15,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake
-from strata.plans import approx, audits, basket, cube, drift, entities, followup, gold, incremental, layout, ml, quality, recommend, refined, reports, spelling
+from strata.plans import approx, audits, basket, cube, drift, entities, followup, gold, incremental, keys, layout, ml, quality, recommend, refined, reports, spelling
 from strata.plans.by_load import IncrementalRefresh, landed_on_weekday
 from strata.plans.gates import GatedRefresh
 from strata.plans.model import SalesModel
 from strata.plans.refresh import CLUSTER_BY, LayeredRefresh
-from strata.session import ensure_utc
+from strata.session import checkpoint_root, ensure_utc
 from strata.sources import EXPORT_TABLES, Exports, LandingFiles, detect_delimiters
 
 MONDAY = 2  # as Spark counts the days of a week, from Sunday
@@ -559,3 +559,12 @@ def order_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order export files in which a column appeared, vanished or changed its type."""
     exports = Exports(spark, source_dir)
     return drift.schema_drift({t: exports.table(t) for t in ("order_headers", "order_items")})
+
+
+def raw_keys_and_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns that identify a row, and columns that determine others, in each raw table."""
+    ensure_utc(spark)
+    checkpoint_root(spark)
+    e = Exports(spark, source_dir)
+    names = ("order_headers", "order_items", "tickets", "crm_customers", "sales_channels", "landing_lines")
+    return keys.profile_keys({name: e.table(name) for name in names})
