@@ -39,3 +39,17 @@ def test_subtotals_count_each_order_once(spark):
         for shown in ({*range(t), *range(2, 2 + p), *range(4, 4 + g), *range(6, 6 + c)} for t in range(3) for p in range(3) for g in range(3) for c in range(2))
     )
     assert sales_cube(spark.createDataFrame([], SCHEMA)).columns[:4] == list(HIERARCHIES)
+
+
+def test_orders_of_many_groups_are_counted_the_same(spark):
+    """Orders beyond the size that is compared pair by pair give the totals that comparison gives."""
+    rows = [
+        (f"O{i % 7}" if i % 11 else None, 2024 + i % 2, 1 + i % 3, f"C{i % 4}", f"S{i % 5}" if i % 3 else None, "SUL", f"U{i % 2}", "WEB", D(i), D(i))
+        for i in range(120)
+    ]
+    sales = spark.createDataFrame(rows, SCHEMA)
+    compared, spread, mixed = (sorted(map(repr, sales_cube(sales, n).collect())) for n in (1000, 1, 14))
+    assert compared == spread == mixed
+    shown = [(r[0], r[3]) for r in rows if r[0]]
+    by_category = {r.category: r.orders for r in sales_cube(sales, 1).filter("time_level = 0 AND product_level = 1 AND region_level = 0 AND channel_level = 0").collect()}
+    assert by_category == {c: len({o for o, x in shown if x == c}) for c in {c for _, c in shown}}
