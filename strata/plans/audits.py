@@ -107,12 +107,19 @@ def header_duplicate_report(headers: DataFrame) -> DataFrame:
         normalize("customer_code").alias("c"),
         normalize("seller_id").alias("s"),
     )
+    # few rows share an order and a file, so they are combined after the shuffle, where a task holds few orders
+    by_file = (
+        headers.select("order_id", "source_file", cleaned.alias("_row"))
+        .repartition("order_id", "source_file")
+        .groupBy("order_id", "source_file")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_least"), F.max("_row").alias("_greatest"))
+    )
     return (
-        headers.groupBy("order_id")
+        by_file.groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("header_rows"),
-            F.count_distinct("source_file").alias("files"),
-            (F.count_distinct(cleaned) > 1).alias("conflicting"),
+            F.sum("_rows").alias("header_rows"),
+            F.count("source_file").alias("files"),
+            (~F.min("_least").eqNullSafe(F.max("_greatest"))).alias("conflicting"),
         )
         .filter(F.col("header_rows") >= 2)
     )

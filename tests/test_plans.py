@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from strata.plans import reports
+from strata.plans import audits, reports
 from strata.plans.model import SalesModel
 
 
@@ -69,3 +69,10 @@ def test_clustered_fact_skips_row_groups(spark, data_root, tmp_path):
     assert n == m.exports.order_items.count() and present == sorted(present)
     plan = plan_of(stored.filter("order_date = DATE'2025-03-05'"))
     assert "PushedFilters" in plan and "order_date" in plan
+
+
+def test_header_report_combines_rows_after_the_shuffle(model):
+    """Few headers share an order and a file, so combining them where they are read would fill a task's memory."""
+    operators = plan_of(audits.header_duplicate_report(model.exports.order_headers)).split("\n\n")[0]
+    assert "Expand" not in operators
+    assert "Aggregate" not in operators.rsplit("Exchange", 1)[1]
