@@ -115,3 +115,27 @@ def test_sales_master_converges_in_any_arrival_order(spark, tmp_path, data_root)
     got = SalesMasterMaintainer(spark, root).fact()
     assert got.count() == tables["order_items"].count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_sales_master_merges_seldom_and_shows_waiting_rows(spark, tmp_path, data_root):
+    from strata.plans import gold, refined
+    from strata.streaming.sales_master import STREAMS, SalesMasterMaintainer, tagged
+
+    tables = {s: spark.read.parquet(f"{data_root}/odd/{s}.parquet") for s in STREAMS}
+    root = str(tmp_path / "sm")
+    keeper = SalesMasterMaintainer(spark, root)
+    share = F.pmod(F.xxhash64("source_file"), F.lit(3))
+    for series, (stream, rows) in enumerate(tables.items()):
+        for n in range(3):
+            keeper.apply(tagged(stream, rows.filter(share == n)), n, series)
+    merges = lambda: [n for n in os.listdir(f"{root}/fct_sales_master") if n.startswith("_batch=")]
+    assert len(merges()) == 4  # after 1, 2, 4 and 8 of 9 batches
+    want = gold.fct_sales_master(
+        refined.fact_sales(tables["order_items"], tables["order_headers"]), refined.fact_logistics(tables["deliveries"])
+    )
+    for _ in range(2):  # with a batch waiting, then with all merged
+        got = SalesMasterMaintainer(spark, root).fact()
+        assert got.count() == want.count()
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
+        keeper.merge()
+    assert len(merges()) == 5
