@@ -15,6 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that a task takes at least, so that small graphs do not leave thousands of tiny files on disk.
+TASK_ROWS = 10_000
+
+
+def packed(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` in as many partitions as their ``count`` needs, or fewer if they have fewer."""
+    return rows.coalesce(2 + count // TASK_ROWS)
+
 
 def connected_components(nodes: DataFrame, membership: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node of each component labels it.
@@ -24,8 +32,10 @@ def connected_components(nodes: DataFrame, membership: DataFrame) -> DataFrame:
     """
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     members = membership.select("node", "group").distinct().join(labels.select("node"), "node").checkpoint()
+    n_labels, n_members = labels.count(), members.count()
+    labels, members = packed(labels, n_labels), packed(members, n_members)
     while True:
-        labelled = members.join(labels, "node")
+        labelled = packed(members.join(labels, "node"), n_members)
         group_min = labelled.groupBy("group").agg(F.min("label").alias("offer"))
         offers = labelled.join(group_min, "group").filter(F.col("offer") < F.col("label"))
         offered = (
@@ -35,8 +45,9 @@ def connected_components(nodes: DataFrame, membership: DataFrame) -> DataFrame:
         )
         hooked = labels.join(offered, "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", "offer").alias("label")
-        ).checkpoint()
+        )
+        hooked = packed(hooked, n_labels).checkpoint()
         if hooked.filter(F.col("label") < F.col("old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
         parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("parent"))
-        labels = hooked.join(parents, "label").select("node", F.col("parent").alias("label")).checkpoint()
+        labels = packed(hooked.join(parents, "label").select("node", F.col("parent").alias("label")), n_labels).checkpoint()

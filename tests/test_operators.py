@@ -203,3 +203,20 @@ def test_tied_headers_follow_one_rule(spark):
             " o1": ("2024-05-09", "C5", "V5"),
             "O5": ("2024-05-01", "A", "V1"),
         }
+
+
+def test_components_of_a_small_graph_take_few_partitions(spark):
+    from strata.operators.components import connected_components
+
+    confs = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {c: spark.conf.get(c) for c in confs}
+    try:
+        for c, v in confs.items():
+            spark.conf.set(c, v)
+        links = spark.range(100).selectExpr("id AS node", "id DIV 10 AS group")
+        found = connected_components(links.select("node"), links)
+        assert found.rdd.getNumPartitions() <= 2
+        assert {(r.node, r.component) for r in found.collect()} == {(n, n // 10 * 10) for n in range(100)}
+    finally:
+        for c, v in before.items():
+            spark.conf.set(c, v)
