@@ -94,7 +94,8 @@ def state_spelling_map(customers: DataFrame) -> DataFrame:
 
 def duplicate_item_rows_report(items: DataFrame) -> DataFrame:
     """Item rows that occur more than once, NULL equal to NULL, case and spaces significant."""
-    groups = items.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # few rows have copies, so they are counted after the shuffle, where a task holds few rows
+    groups = items.repartition(*items.columns).groupBy(*items.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") >= 2).select(
         "order_id", "line_no", "product_code", "source_file", "copies"
     )

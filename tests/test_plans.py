@@ -76,3 +76,9 @@ def test_header_report_combines_rows_after_the_shuffle(model):
     operators = plan_of(audits.header_duplicate_report(model.exports.order_headers)).split("\n\n")[0]
     assert "Expand" not in operators
     assert "Aggregate" not in operators.rsplit("Exchange", 1)[1]
+
+
+def test_item_report_counts_copies_after_the_shuffle(model):
+    """Few item rows have copies, so counting them where they are read would fill a task's memory."""
+    operators = plan_of(audits.duplicate_item_rows_report(model.exports.order_items)).split("\n\n")[0]
+    assert "Aggregate" not in operators.rsplit("Exchange", 1)[1]
