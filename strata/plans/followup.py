@@ -51,25 +51,20 @@ def freight_allocated_to_items(items: DataFrame, deliveries: DataFrame) -> DataF
         parse_decimal("total_item").alias("total_item_value"),
     ).join(freight, "order_id", "left")
     value = F.greatest(F.coalesce(F.col("total_item_value"), F.lit(0)) * 100, F.lit(0)).cast("decimal(18,0)")
-    # Only rows that share some freight enter a window.
-    order = Window.partitionBy("order_id")
-    shared = (
-        rows.filter(F.col("_cents").isNotNull())
-        .withColumn("_value", value)
-        .withColumn("_weight", F.when(F.sum("_value").over(order) == 0, 1).otherwise(F.col("_value")).cast("decimal(18,0)"))
-        .withColumn("_total", F.sum("_weight").over(order).cast("decimal(19,0)"))
-        .withColumn(
-            "_upto",
-            F.sum("_weight").over(order.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(19,0)"),
-        )
+    # Rows without freight stand apart, so that a frequent order id without deliveries fills no window.
+    apart = F.when(F.col("_cents").isNull(), F.xxhash64("line_no", "product_id", "total_item_value"))
+    # One order for all sums, so that rows are sorted once.
+    order = Window.partitionBy("order_id", "_apart").orderBy("line_no")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weighed = (
+        rows.withColumns({"_value": value, "_apart": apart})
+        .withColumn("_weight", F.when(F.sum("_value").over(whole) == 0, 1).otherwise(F.col("_value")).cast("decimal(18,0)"))
+        .withColumn("_total", F.sum("_weight").over(whole).cast("decimal(19,0)"))
+        .withColumn("_upto", F.sum("_weight").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(19,0)"))
     )
     cents = F.expr("(_cents * _upto) div _total - (_cents * (_upto - _weight)) div _total")
-    columns = ("order_id", "line_no", "product_id", "total_item_value")
-    free = rows.filter(F.col("_cents").isNull())
-    return union_all(
-        shared.select(*columns, (cents.cast("decimal(26,0)") / 100).cast(SUM_MONEY).alias("freight")),
-        free.select(*columns, F.lit(0).cast(SUM_MONEY).alias("freight")),
-    )
+    freight = F.coalesce(cents.cast("decimal(26,0)") / 100, F.lit(0)).cast(SUM_MONEY).alias("freight")
+    return weighed.select("order_id", "line_no", "product_id", "total_item_value", freight)
 
 
 def sales_with_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from strata.plans import audits, reports
+from strata.plans import audits, followup, reports
 from strata.plans.model import SalesModel
 
 
@@ -82,3 +82,9 @@ def test_item_report_counts_copies_after_the_shuffle(model):
     """Few item rows have copies, so counting them where they are read would fill a task's memory."""
     operators = plan_of(audits.duplicate_item_rows_report(model.exports.order_items)).split("\n\n")[0]
     assert "Aggregate" not in operators.rsplit("Exchange", 1)[1]
+
+
+def test_freight_is_shared_in_one_pass_over_the_items(model):
+    """Separate passes for items with and without freight would sort all items twice in one task."""
+    operators = plan_of(followup.freight_allocated_to_items(model.exports.order_items, model.exports.deliveries)).split("\n\n")[0]
+    assert operators.count("Scan parquet") == 2  # items and deliveries
