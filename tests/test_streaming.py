@@ -139,3 +139,32 @@ def test_sales_master_merges_seldom_and_shows_waiting_rows(spark, tmp_path, data
         assert got.exceptAll(want.select(*got.columns)).count() == 0
         keeper.merge()
     assert len(merges()) == 5
+
+
+def test_a_micro_batch_is_read_once(spark, tmp_path):
+    from strata.streaming.sales_master import STREAMS, SalesMasterMaintainer, tagged
+
+    # made-up item, header and delivery rows of one order
+    rows = {
+        "order_items": [{"order_id": "O1", "product_code": "P1", "quantity": "1", "total_item": "5.00"}],
+        "order_headers": [{"order_id": "O1", "order_date": "2025-01-02", "seller_id": "V1", "source_file": "h.csv"}],
+        "deliveries": [{"delivery_id": "D1", "order_ref": "o1", "cost": "2.00"}],
+    }
+    read = spark.sparkContext.accumulator(0)
+
+    def parsed(stream):
+        def count(parts):
+            for part in parts:
+                read.add(part.num_rows)
+                yield part
+
+        return tagged(stream, spark.createDataFrame(rows[stream], STREAMS[stream][1]).mapInArrow(count, STREAMS[stream][1]))
+
+    batch = parsed("order_items")
+    for stream in ("order_headers", "deliveries"):
+        batch = batch.unionByName(parsed(stream), allowMissingColumns=True)
+    keeper = SalesMasterMaintainer(spark, str(tmp_path / "sm"))
+    keeper.apply(spark.createDataFrame(batch.rdd, batch.schema), 0)  # as a stream gives it: rows that are computed at each use
+    assert read.value == 3
+    fact = keeper.fact().collect()
+    assert [(r.order_id, r.seller_id, str(r.shipping_cost)) for r in fact] == [("O1", "V1", "2.00")]
