@@ -17,10 +17,12 @@ header or delivery.  Landing files are kept until no load needs them again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import net_amount, normalize, parse_decimal
@@ -33,10 +35,16 @@ from strata.sources import Exports
 #: Raw tables that grow file by file, with the column that names an order.
 LANDED = {"order_items": "order_id", "order_headers": "order_id", "deliveries": "order_ref", "tickets": "order_id"}
 SALES_SOURCES = ("order_items", "order_headers", "deliveries")
+#: What the gold sales fact takes from an order's delivery.
+DELIVERY_COLUMNS = ("shipping_mode", "carrier_name", "shipping_cost", "dispatched_at", "delivered_at")
 FACTS = {"fact_sales", "fact_logistics", "fact_occurrences", "fct_sales_master", "fct_customer_experience"}
 
 ORDERS_PER_PART = 1_000_000
 NUMBERED_PARTS, OTHER_PARTS = 4096, 16
+#: Ranges that the orders of one part are joined in.
+SLICES = 16
+#: Up to so many touched orders are looked up in their parts; for more, the parts are rebuilt whole.
+FEW_ORDERS = 500_000
 
 
 def order_key(order_id: str) -> F.Column:
@@ -52,6 +60,30 @@ def order_part(order_id: str, orders_per_part: int = ORDERS_PER_PART) -> F.Colum
     return F.coalesce(ranged, other).cast("int").alias("_part")
 
 
+def by_slice(rows: DataFrame, order_id: str) -> DataFrame:
+    """Rows partitioned by ``_slice``, a range of orders inside one part.
+
+    Tables that are partitioned so are joined by order without moving rows again, and
+    each task of the join holds few parts.
+    """
+    number = F.regexp_extract(normalize(order_id), "^[A-Z]*([0-9]{1,18})$", 1).try_cast("long")
+    other = F.pmod(F.xxhash64(order_key(order_id)), F.lit(OTHER_PARTS * SLICES * SLICES))
+    ranged = F.floor(number / F.lit(ORDERS_PER_PART // SLICES))
+    return rows.withColumn("_slice", F.coalesce(ranged, -1 - other)).repartition("_slice")
+
+
+@contextmanager
+def joined_in_place(spark: SparkSession) -> Iterator[None]:
+    """Let joins keep rows that are partitioned by some of the join's keys, such as ``_slice``, where they are."""
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def landed_on_weekday(exports: Exports, weekday: int) -> DataFrame:
     """``(table_name, source_file)`` of the files that landed on a day of the week, 1 for Sunday to 7."""
     files = [exports.table(t).filter(F.dayofweek("file_time") == weekday).select(F.lit(t).alias("table_name"), "source_file") for t in LANDED]
@@ -144,7 +176,8 @@ class IncrementalRefresh(LayeredRefresh):
         self.ingest_raw()
         for load in loads:
             self._clean_rows(load)
-            self._update_sales(load, whole)
+            with joined_in_place(self.spark):
+                self._update_sales(load, whole)
         self.refresh_refined()
         self.refresh_gold()
         self.refresh_quality()
@@ -177,17 +210,22 @@ class IncrementalRefresh(LayeredRefresh):
         new = (F.col("_load") > after) & (F.col("_load") <= until)
         keys = [self.lake.parts("raw", t).filter(new).select(order_key(LANDED[t])) for t in SALES_SOURCES]
         numbers = {n for t in SALES_SOURCES for load in range(after + 1, until + 1) for n in self.lake.part_values("raw", t, load)}
-        return reduce(DataFrame.unionByName, keys).distinct(), numbers
+        return reduce(DataFrame.unionByName, keys), numbers
 
     def _update_sales(self, load: int, whole: bool) -> None:
         touched, numbers = self._touched(load - 1, load)
         near = F.col("_part").isin(numbers)
+        whole = whole or touched.agg(F.approx_count_distinct("_order")).first()[0] > FEW_ORDERS
+        few = F.broadcast(touched.distinct())
 
         def rows(layer: str, table: str, order_id: str, how: str = "left_semi") -> DataFrame:
             stored = self.lake.parts(layer, table).filter(near)
             if whole:
-                return stored if how == "left_semi" else stored.limit(0)
-            return stored.withColumn("_key", order_key(order_id)).join(touched, F.col("_key") == F.col("_order"), how).drop("_key")
+                return stored
+            return stored.withColumn("_key", order_key(order_id)).join(few, F.col("_key") == F.col("_order"), how).drop("_key")
+
+        def sliced(layer: str, table: str, order_id: str) -> DataFrame:
+            return by_slice(rows(layer, table, order_id).drop("_load", "_part"), order_id)
 
         def update(layer: str, table: str, fresh: DataFrame) -> None:
             fresh = fresh.select("*", order_part("order_id"))
@@ -197,9 +235,17 @@ class IncrementalRefresh(LayeredRefresh):
             held = self.lake.part_values(layer, table) & numbers if whole else ()
             self.lake.replace_parts(fresh, layer, table, "_part", emptied=[(n,) for n in held])
 
-        update("refined", "fact_sales", refined.fact_sales(rows("raw", "order_items", "order_id"), rows("raw", "order_headers", "order_id")))
-        sales, logistics = rows("refined", "fact_sales", "order_id"), rows("refined", "fact_logistics", "order_id")
-        update("gold", "fct_sales_master", gold.fct_sales_master(*[df.drop("_load", "_part") for df in (sales, logistics)]))
+        items, headers = sliced("raw", "order_items", "order_id"), sliced("raw", "order_headers", "order_id")
+        sales = refined.fact_sales(items, headers, carry=("_slice",), within=("_slice",))
+        joined = gold.with_delivery(sales, sliced("refined", "fact_logistics", "order_id"), within=("_slice",))
+        # stored with their delivery, sales become the gold fact without a second join
+        delivery = F.struct(*[f"d_{c}" for c in DELIVERY_COLUMNS]).alias("_delivery")
+        update("refined", "fact_sales", joined.select(*[c for c in sales.columns if c != "_slice"], delivery))
+        if self.lake.part_values("refined", "fact_sales"):
+            stored = rows("refined", "fact_sales", "order_id").select("*", "_delivery.*")
+            update("gold", "fct_sales_master", gold.delivered_sales(stored))
+        else:
+            update("gold", "fct_sales_master", gold.delivered_sales(joined))
 
     def order_changes(self, before: int, after: int) -> DataFrame:
         """Orders whose sales the loads after ``before`` and up to ``after`` added to or completed.
@@ -208,6 +254,7 @@ class IncrementalRefresh(LayeredRefresh):
         net revenue, as of each of the two loads.
         """
         touched, numbers = self._touched(before, after)
+        touched = touched.distinct()
         near = F.col("_part").isin(numbers)
 
         def stored(layer: str, table: str) -> DataFrame:

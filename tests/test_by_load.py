@@ -133,3 +133,22 @@ def test_withdrawn_files_leave_no_trace_and_can_land_again(spark, data_root, tmp
     again = contents(refresh.lake)
     for name, rows in former.items():
         assert again[name] == rows, name
+
+
+def test_sales_move_once_on_their_way_through_the_layers(spark, data_root, tmp_path, monkeypatch):
+    refresh = IncrementalRefresh(spark, Lake(spark, str(tmp_path / "loads"), "loads_once"), Exports(spark, f"{data_root}/odd"))
+    write, moves = Lake.replace_parts, {}
+
+    def planned(lake, df, layer, table, *by, emptied=()):
+        moves[layer, table] = df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        write(lake, df, layer, table, *by, emptied=emptied)
+
+    monkeypatch.setattr(Lake, "replace_parts", planned)
+    monkeypatch.setattr(by_load, "FEW_ORDERS", 0)  # as with many new orders
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        refresh.load()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert moves["refined", "fact_sales"] == 3  # items, headers and deliveries, once each
+    assert moves["gold", "fct_sales_master"] == 0
